@@ -8,13 +8,14 @@ validated rows (invalid lines are set aside, as ``on_error="drop"`` does).
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlens.functions.categories import categorize
+from cardlens.functions.categories import categorize as category_of
 from cardlens.functions.dates import event_date, parse_payment_date
 from cardlens.functions.numbers import parse_decimal, parse_integer
 from cardlens.functions.render import row_text as render_row
 from cardlens.functions.text import trim_control
 from cardlens.operators import approx, geo, quality, replies, reports
-from cardlens.operators.normalize import DROP, classify_records, facts_from_records, normalize_csv
+from cardlens.operators.normalize import DROP, classify_records, facts_from_records
+from cardlens.operators.normalize import normalize_csv as normalize_csv_frame
 from cardlens.operators.normalize import quarantine_csv_lines, quarantine_from_records
 from cardlens.plans.publish import result_messages as publish_rows
 from cardlens.plans.registry import REPORTS
@@ -30,7 +31,7 @@ def payments(spark: SparkSession, folder: str) -> DataFrame:
 
 def transactions(spark: SparkSession, folder: str) -> DataFrame:
     """The validated, nested transaction table of the folder's CSV lines."""
-    return normalize_csv(payments(spark, folder), id_col="line_id", on_error=DROP)
+    return normalize_csv_frame(payments(spark, folder), id_col="line_id", on_error=DROP)
 
 
 def shapes(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,12 +86,12 @@ def cast_numerics(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def categorize_descriptions(spark: SparkSession, folder: str) -> DataFrame:
+def categorize(spark: SparkSession, folder: str) -> DataFrame:
     trimmed = trim_control(F.col("Description"))
     return (
         payments(spark, folder)
         .where(F.col("Description").isNotNull())
-        .select("line_id", trimmed.alias("description"), categorize(trimmed).alias("category"))
+        .select("line_id", trimmed.alias("description"), category_of(trimmed).alias("category"))
     )
 
 
@@ -105,11 +106,11 @@ def event_dates(spark: SparkSession, folder: str) -> DataFrame:
 # --- normalization and quarantine ------------------------------------------------------
 
 
-def normalize_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
+def normalize_csv(spark: SparkSession, folder: str) -> DataFrame:
     return transactions(spark, folder)
 
 
-def normalize_message_records(spark: SparkSession, folder: str) -> DataFrame:
+def normalize_records(spark: SparkSession, folder: str) -> DataFrame:
     return message_transactions(spark, folder)
 
 
