@@ -6,6 +6,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 # Every code point from U+0000 to U+0020: the characters a JVM String.trim() strips.
 # Spark's own trim() only removes spaces, so the set is passed explicitly.
@@ -21,7 +22,7 @@ def trim_control(col: Column) -> Column:
     return F.btrim(col, F.lit(CONTROL_AND_SPACE))
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def nfc(texts: pd.Series) -> pd.Series:
     """Unicode normalization form NFC. Spark has no built-in for it, so this is
     an Arrow-batched pandas UDF; callers apply it to distinct values only."""

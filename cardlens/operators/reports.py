@@ -19,18 +19,19 @@ HOME_CITY = "London"
 RECENT_DAYS = 30
 EPOCH = dt.date(1970, 1, 1)
 
-FLAT_LEISURE_COLUMNS = [
-    F.col("client.id").alias("id"),
-    F.col("client.name").alias("name"),
-    F.col("date"),
-    F.col("amount"),
-    F.col("description"),
-    F.col("category"),
-    F.col("geolocation.latitude").alias("latitude"),
-    F.col("geolocation.longitude").alias("longitude"),
-    F.col("geolocation.city").alias("city"),
-    F.col("geolocation.country").alias("country"),
-]
+def _flat_columns() -> list[Column]:
+    return [
+        F.col("client.id").alias("id"),
+        F.col("client.name").alias("name"),
+        F.col("date"),
+        F.col("amount"),
+        F.col("description"),
+        F.col("category"),
+        F.col("geolocation.latitude").alias("latitude"),
+        F.col("geolocation.longitude").alias("longitude"),
+        F.col("geolocation.city").alias("city"),
+        F.col("geolocation.country").alias("country"),
+    ]
 
 
 def _count_by(tx: DataFrame, *keys: Column, name: str = "transactionsCount") -> DataFrame:
@@ -56,7 +57,7 @@ def clients_in_city(tx: DataFrame, city: str = HOME_CITY) -> DataFrame:
 
 def category_transactions(tx: DataFrame, category: str = LEISURE) -> DataFrame:
     """Payments of one category, flattened to ten columns."""
-    return tx.where(F.col("category") == category).select(*FLAT_LEISURE_COLUMNS)
+    return tx.where(F.col("category") == category).select(*_flat_columns())
 
 
 def latest_date(tx: DataFrame) -> DataFrame:
