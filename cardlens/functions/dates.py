@@ -9,47 +9,38 @@ extracted numbers with date arithmetic, which stays exact under ANSI mode.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Optional white space, month/day/year, one or more spaces, hour:minute; the rest is ignored.
-DATE_TIME_PREFIX = r"^\s*(\d+)/(\d+)/(\d+) +(\d+):(\d+)"
+# Optional white space, month/day/year, one or more spaces, hour:minute; the rest is
+# ignored. Runs of more than six digits cannot name a representable day and do not match.
+DATE_TIME_PREFIX = r"^\s*(\d{1,6})/(\d{1,6})/(\d{1,6}) +(\d{1,6}):(\d{1,6})"
 # Two-digit years fall in the hundred years starting here.
 CENTURY_START = 1950
 MINUTES_PER_DAY = 1440
-# Largest year accepted; beyond it the day cannot be represented.
-MAX_YEAR = 999_999
-# Longest digit run accepted for month, day, hour and minute.
-MAX_FIELD_DIGITS = 9
 
 MICROS_PER_DAY = 86_400_000_000
 
 
-def _field(text: Column, group: int) -> Column:
-    digits = F.regexp_extract(text, DATE_TIME_PREFIX, group)
-    return F.when(F.length(digits) <= MAX_FIELD_DIGITS, digits.try_cast("bigint"))
+def parse_payment_date(text: Column, century_start: int = CENTURY_START) -> Column:
+    """DATE from lenient ``M/d/yy h:mm`` text, or null when the text does not match.
 
+    The day is 1 January of the year, plus month - 1 months, plus day - 1 days,
+    plus the whole days in the time (``2/30`` rolls into March, ``24:00`` into the
+    next day). With at most six digits per number no step can overflow, so the
+    expression needs no guards and stays flat: a non-match gives empty groups,
+    which cast to null and make the whole date null.
+    """
+
+    def number(group: int) -> Column:
+        return F.regexp_extract(text, DATE_TIME_PREFIX, group).try_cast("long")
 
-def parse_payment_date(text: Column, century_start: int = CENTURY_START) -> Column:
-    """DATE from lenient ``M/d/yy h:mm`` text, or null when the text does not match."""
-    month, day, hour, minute = (_field(text, g) for g in (1, 2, 4, 5))
     year_text = F.regexp_extract(text, DATE_TIME_PREFIX, 3)
-    two_digit = year_text.try_cast("bigint")
+    written = year_text.try_cast("long")
     pivot = century_start % 100
-    year = F.when(
-        F.length(year_text) == 2,
-        F.when(two_digit >= pivot, two_digit + (century_start - pivot)).otherwise(
-            two_digit + (century_start - pivot + 100)
-        ),
-    ).otherwise(F.when(F.length(year_text) <= 6, year_text.try_cast("bigint")))
-    extra_days = F.floor((hour * 60 + minute) / MINUTES_PER_DAY)
-    in_range = (
-        text.rlike(DATE_TIME_PREFIX)
-        & year.between(0, MAX_YEAR)
-        & ((month - 1).between(-(2**31), 2**31 - 1))
-        & ((day - 1 + extra_days).between(-(2**31), 2**31 - 1))
-    )
+    century = F.when(written >= pivot, century_start - pivot).otherwise(century_start - pivot + 100)
+    year = written + F.when(F.length(year_text) == 2, century).otherwise(0)
+    extra_days = F.floor((number(4) * 60 + number(5)) / MINUTES_PER_DAY)
     first_of_year = F.make_date(year.cast("int"), F.lit(1), F.lit(1))
-    return F.when(
-        in_range,
-        F.date_add(F.add_months(first_of_year, (month - 1).cast("int")), (day - 1 + extra_days).cast("int")),
+    return F.date_add(
+        F.add_months(first_of_year, (number(1) - 1).cast("int")), (number(2) - 1 + extra_days).cast("int")
     )
 
 

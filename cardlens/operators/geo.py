@@ -45,58 +45,74 @@ def boundary_edges(shapes: DataFrame) -> DataFrame:
 
 
 def band_index(shapes: DataFrame, band_deg: float = BAND_DEG) -> DataFrame:
-    """Per (latitude band, polygon): the polygon's longitude range and its edges in the band."""
-    edges = boundary_edges(shapes).where(F.col("y1") != F.col("y2"))
+    """One row per latitude band: the polygons reaching into it, each with its
+    country, longitude range and the edges that cross into the band."""
+    edges = boundary_edges(shapes)
+    crossing = edges.where(F.col("y1") != F.col("y2"))
     lo = F.floor(F.least("y1", "y2") / band_deg)
     hi = F.floor(F.greatest("y1", "y2") / band_deg)
-    banded = edges.withColumn("band", F.explode(F.sequence(lo, hi)))
-    extent = boundary_edges(shapes).groupBy("polygon_id").agg(
+    banded = crossing.withColumn("band", F.explode(F.sequence(lo, hi)))
+    extent = edges.groupBy("polygon_id").agg(
         F.min(F.least("x1", "x2")).alias("min_lon"), F.max(F.greatest("x1", "x2")).alias("max_lon")
     )
-    return (
+    per_polygon = (
         banded.groupBy("band", "polygon_id", "country")
         .agg(F.collect_list(F.struct("x1", "y1", "x2", "y2")).alias("edges"))
         .join(extent, "polygon_id")
     )
+    return per_polygon.groupBy("band").agg(
+        F.collect_list(F.struct("country", "min_lon", "max_lon", "edges")).alias("polygons")
+    )
 
 
-def _crossings(lon: Column, lat: Column) -> Column:
-    """Number of band edges crossed by the ray from (lon, lat) towards +longitude."""
+def _crossings(edges: Column, lon: Column, lat: Column) -> Column:
+    """Number of edges crossed by the ray from (lon, lat) towards +longitude."""
 
     def step(acc: Column, e: Column) -> Column:
         straddles = (e["y1"] > lat) != (e["y2"] > lat)
         x_at = e["x1"] + (e["x2"] - e["x1"]) * F.try_divide(lat - e["y1"], e["y2"] - e["y1"])
         return acc + F.when(straddles & (lon < x_at), F.lit(1)).otherwise(F.lit(0))
 
-    return F.aggregate(F.col("edges"), F.lit(0), step)
+    return F.aggregate(edges, F.lit(0), step)
 
 
 def _in_range(lat: Column, lon: Column) -> Column:
     return lat.between(-90.0, 90.0) & lon.between(-180.0, 180.0)
 
 
-def resolve_points(points: DataFrame, shapes: DataFrame, band_deg: float = BAND_DEG) -> DataFrame:
-    """Add ``country`` to a table of distinct points (``latitude``, ``longitude``).
+def country_index(shapes: DataFrame, band_deg: float = BAND_DEG) -> DataFrame:
+    """The band index of :func:`band_index`, marked for broadcast when its size allows.
 
-    The smallest country name wins where polygons of several countries contain the
-    point; ``N/A`` where none does or the point is out of range. Extra columns of
-    ``points`` are kept.
+    The edge count is checked first; past ``MAX_BROADCAST_EDGES`` the index is
+    joined with a shuffle instead. Build it once per job and reuse it.
     """
     index = band_index(shapes, band_deg)
-    edge_total = boundary_edges(shapes).count()
-    if edge_total <= MAX_BROADCAST_EDGES:
+    if boundary_edges(shapes).count() <= MAX_BROADCAST_EDGES:
         index = F.broadcast(index)
+    return index
+
+
+def point_country(polygons: Column, lon: Column, lat: Column) -> Column:
+    """Smallest country name among ``polygons`` containing the point, else ``N/A``."""
+    containing = F.filter(
+        polygons, lambda p: lon.between(p["min_lon"], p["max_lon"]) & ((_crossings(p["edges"], lon, lat) % 2) == 1)
+    )
+    return F.coalesce(F.array_min(F.transform(containing, lambda p: p["country"])), F.lit(NO_COUNTRY))
+
+
+def resolve_points(points: DataFrame, index: DataFrame, band_deg: float = BAND_DEG) -> DataFrame:
+    """Add ``country`` to a table of distinct points (``latitude``, ``longitude``).
+
+    ``index`` comes from :func:`country_index`. Each point meets the one index row
+    of its band (a map-side join when the index is broadcast) and is tested
+    against that band's polygons only. Out-of-range points get ``N/A``. Extra
+    columns of ``points`` are kept.
+    """
     lat, lon = F.col("latitude"), F.col("longitude")
     keyed = points.withColumn("_band", F.when(_in_range(lat, lon), F.floor(lat / band_deg)))
-    candidates = keyed.join(index, (keyed["_band"] == index["band"]) & lon.between(index["min_lon"], index["max_lon"]), "left")
-    inside = F.when((_crossings(lon, lat) % 2) == 1, F.col("country"))
+    joined = keyed.join(index, keyed["_band"] == index["band"], "left")
     others = [c for c in points.columns if c not in ("latitude", "longitude")]
-    resolved = candidates.groupBy("latitude", "longitude").agg(
-        F.min(inside).alias("_country"), *[F.first(c).alias(c) for c in others]
-    )
-    return resolved.select(
-        "latitude", "longitude", *others, F.coalesce(F.col("_country"), F.lit(NO_COUNTRY)).alias("country")
-    )
+    return joined.select("latitude", "longitude", *others, point_country(F.col("polygons"), lon, lat).alias("country"))
 
 
 def _coordinates(tx: DataFrame) -> DataFrame:
@@ -107,7 +123,7 @@ def _coordinates(tx: DataFrame) -> DataFrame:
 
 def country_lookup(tx: DataFrame, shapes: DataFrame, band_deg: float = BAND_DEG) -> DataFrame:
     """One row per distinct payment coordinate with its country: a reusable lookup table."""
-    return resolve_points(_coordinates(tx).distinct(), shapes, band_deg)
+    return resolve_points(_coordinates(tx).distinct(), country_index(shapes, band_deg), band_deg)
 
 
 def attach_country(tx: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -124,14 +140,19 @@ def attach_country(tx: DataFrame, lookup: DataFrame) -> DataFrame:
     return joined.withColumn("geolocation", F.col("geolocation").withField("country", country)).select(*tx.columns)
 
 
-def with_country(tx: DataFrame, shapes: DataFrame, band_deg: float = BAND_DEG) -> DataFrame:
+def with_country(
+    tx: DataFrame, shapes: DataFrame | None = None, band_deg: float = BAND_DEG, index: DataFrame | None = None
+) -> DataFrame:
     """Every transaction once, with ``geolocation.country`` set from the boundary table.
 
     Distinct coordinates are counted (partial aggregation absorbs hot points such as
-    0,0), resolved once each, and joined back with a skew-aware split join.
+    0,0), resolved once each, and joined back with a skew-aware split join. Pass a
+    prebuilt ``index`` (:func:`country_index`) to reuse it across calls.
     """
+    if index is None:
+        index = country_index(shapes, band_deg)
     counts = key_counts(_coordinates(tx), ["latitude", "longitude"])
-    lookup = resolve_points(counts, shapes, band_deg)
+    lookup = resolve_points(counts, index, band_deg)
     return attach_country(tx, lookup)
 
 

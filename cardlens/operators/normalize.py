@@ -112,6 +112,17 @@ def _csv_facts(classified: DataFrame) -> DataFrame:
     )
 
 
+def keep_valid(df: DataFrame, reason: Column) -> DataFrame:
+    """Rows of ``df`` whose ``reason`` is null.
+
+    Written as a zero-or-one-row ``inline`` rather than a filter: a filter would be
+    pushed below an input repartition (see ``cardlens.sources.tables.spread``) and
+    run the parsing in the narrow scan; the generator keeps it where it is.
+    """
+    row = F.struct(*[F.col(c) for c in df.columns])
+    return df.select(F.inline(F.when(reason.isNull(), F.array(row)).otherwise(F.array())))
+
+
 def _guard(df: DataFrame, reason: Column, what: Column) -> DataFrame:
     """Keep the rows, but fail the job at the first row with a non-null ``reason``.
 
@@ -140,7 +151,7 @@ def facts_from_classified(classified: DataFrame, on_error: str = FAIL) -> DataFr
     if on_error == FAIL:
         checked = _guard(classified, F.col("reject_field"), F.concat(F.lit("line "), F.col("_id").cast("string")))
     elif on_error == DROP:
-        checked = classified.where(F.col("reject_field").isNull())
+        checked = keep_valid(classified, F.col("reject_field"))
     else:
         raise ValueError(f"on_error must be {FAIL!r} or {DROP!r}, got {on_error!r}")
     return _csv_facts(checked)
@@ -188,19 +199,31 @@ def decode_messages(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     )
 
 
-def classify_records(records: DataFrame, id_col: str | None = None) -> DataFrame:
+def classify_records(records: DataFrame) -> DataFrame:
     """Decoded records plus ``reject_reason`` ('unreadable' or 'missing <field>')."""
     reason = F.when(F.col("corrupt").isNotNull() | F.col("value").isNull(), F.lit("unreadable"))
     for name in RECORD_REQUIRED:
         reason = reason.when(F.col(name).isNull(), F.lit(f"missing {name}"))
-    return records.withColumn("_id", row_ids(records, id_col)).withColumn("reject_reason", reason)
+    return records.withColumn("reject_reason", reason)
+
 
+# Bits kept for the offset when a streaming record's id packs partition and offset.
+_OFFSET_BITS = 40
 
-def _record_facts(classified: DataFrame) -> DataFrame:
+
+def _record_ids(records: DataFrame, id_col: str | None) -> Column:
+    """Unique ids for records: the key column, a generated id, or for a streaming
+    frame (where generated ids are not allowed) partition and offset packed together."""
+    if id_col is not None or not records.isStreaming:
+        return row_ids(records, id_col)
+    return F.shiftleft(F.col("part_no").cast("long"), _OFFSET_BITS) + F.col("msg_offset") + F.lit(1)
+
+
+def _record_facts(classified: DataFrame, id_col: str | None = None) -> DataFrame:
     description = trim_control(F.col("description"))
     return classified.select(
         F.struct(
-            F.col("_id").alias("id"),
+            _record_ids(classified, id_col).alias("id"),
             trim_control(F.col("name")).alias("name"),
             F.col("ccc").cast("long").alias("ccc"),
         ).alias("client"),
@@ -218,21 +241,21 @@ def _record_facts(classified: DataFrame) -> DataFrame:
     )
 
 
-def facts_from_records(classified: DataFrame, on_error: str = FAIL) -> DataFrame:
+def facts_from_records(classified: DataFrame, on_error: str = FAIL, id_col: str | None = None) -> DataFrame:
     """Transactions from :func:`classify_records` output under an error policy."""
     if on_error == FAIL:
         what = F.concat_ws("/", F.lit("message"), F.col("part_no").cast("string"), F.col("msg_offset").cast("string"))
         checked = _guard(classified, F.col("reject_reason"), what)
     elif on_error == DROP:
-        checked = classified.where(F.col("reject_reason").isNull())
+        checked = keep_valid(classified, F.col("reject_reason"))
     else:
         raise ValueError(f"on_error must be {FAIL!r} or {DROP!r}, got {on_error!r}")
-    return _record_facts(checked)
+    return _record_facts(checked, id_col)
 
 
 def normalize_records(records: DataFrame, id_col: str | None = None, on_error: str = FAIL) -> DataFrame:
     """Nested transaction table from decoded records (:func:`decode_messages`)."""
-    return facts_from_records(classify_records(records, id_col), on_error)
+    return facts_from_records(classify_records(records), on_error, id_col)
 
 
 def quarantine_from_records(classified: DataFrame) -> DataFrame:

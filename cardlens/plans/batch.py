@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 from pyspark.errors import AnalysisException
 
-from cardlens.operators.geo import with_country
+from cardlens.operators.geo import country_index, with_country
 from cardlens.operators.normalize import DROP, FAIL, classify_csv_lines, facts_from_classified, quarantine_from_classified
 from cardlens.plans.registry import REPORTS
 from cardlens.plans.workspace import checkpoint_root
@@ -61,7 +61,7 @@ def batch_reports(
         raise ValueError(f"on_error must be {FAIL!r} or {DROP!r}")
 
     tx = facts_from_classified(classified, DROP)
-    enriched = with_country(tx, shapes).checkpoint(eager=True)
+    enriched = with_country(tx, index=country_index(shapes)).checkpoint(eager=True)
 
     summary = []
     for report in REPORTS:

@@ -14,7 +14,7 @@ SELECT *,
 FROM (
     SELECT *,
         CASE WHEN regexp_full_match(Account_Created, '[+-]?[0-9]+') THEN TRY_CAST(Account_Created AS BIGINT) END AS ccc,
-        CASE WHEN regexp_matches(Transaction_date, '^\s*(\d+)/(\d+)/(\d+) +(\d+):(\d+)') THEN CAST(
+        CASE WHEN regexp_matches(Transaction_date, '^\s*(\d{1,6})/(\d{1,6})/(\d{1,6}) +(\d{1,6}):(\d{1,6})') THEN CAST(
             make_date(
                 CASE WHEN length(regexp_extract(Transaction_date, '^\s*(\d+)/(\d+)/(\d+)', 3)) = 2 THEN
                     CASE WHEN CAST(regexp_extract(Transaction_date, '^\s*(\d+)/(\d+)/(\d+)', 3) AS BIGINT) >= 50
@@ -22,8 +22,8 @@ FROM (
                 ELSE CAST(regexp_extract(Transaction_date, '^\s*(\d+)/(\d+)/(\d+)', 3) AS BIGINT) END, 1, 1)
             + to_months(CAST(regexp_extract(Transaction_date, '^\s*(\d+)/', 1) AS BIGINT) - 1)
             + to_days(CAST(regexp_extract(Transaction_date, '^\s*(\d+)/(\d+)/', 2) AS BIGINT) - 1
-                      + (60 * CAST(regexp_extract(Transaction_date, '^\s*(\d+)/(\d+)/(\d+) +(\d+):(\d+)', 4) AS BIGINT)
-                         + CAST(regexp_extract(Transaction_date, '^\s*(\d+)/(\d+)/(\d+) +(\d+):(\d+)', 5) AS BIGINT)) // 1440)
+                      + (60 * CAST(regexp_extract(Transaction_date, '^\s*(\d{1,6})/(\d{1,6})/(\d{1,6}) +(\d{1,6}):(\d{1,6})', 4) AS BIGINT)
+                         + CAST(regexp_extract(Transaction_date, '^\s*(\d{1,6})/(\d{1,6})/(\d{1,6}) +(\d{1,6}):(\d{1,6})', 5) AS BIGINT)) // 1440)
             AS DATE) END AS date,
         CASE WHEN regexp_full_match(regexp_replace(Price, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'),
                                     '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
