@@ -19,8 +19,10 @@ from cardlens.operators.normalize import normalize_csv as normalize_csv_frame
 from cardlens.operators.normalize import quarantine_csv_lines, quarantine_from_records
 from cardlens.plans.publish import result_messages as publish_rows
 from cardlens.plans.registry import REPORTS
+from cardlens.plans.workspace import new_work_dir
 from cardlens.sources import messages as msg
 from cardlens.sources.csv import csv_lines as export_csv_lines
+from cardlens.sources.sinks import CSV, ORC, PARQUET, read_report, write_report
 from cardlens.sources.synthetic import synthetic_transactions as generate
 from cardlens.sources.tables import CARD_PAYMENTS, COUNTRY_SHAPES, GEOCODE_REPLIES, PAYMENT_MESSAGES, read_table
 
@@ -356,3 +358,37 @@ def result_messages(spark, folder):
     tx = transactions(spark, folder)
     en = geo.with_country(tx, shapes(spark, folder))
     return publish_rows({r.name: r.compute(tx, en, None) for r in REPORTS})
+
+
+# --- sinks: write, replace, read back --------------------------------------------------
+
+
+def _write_twice_and_read(spark: SparkSession, report: DataFrame, label: str, fmt: str) -> DataFrame:
+    """Write ``report`` to a fresh work folder twice (the second replaces the first) and
+    read it back with the report's own schema."""
+    path = f"{new_work_dir(spark, label)}/{label}"
+    frame = report.persist()
+    try:
+        write_report(frame, path, fmt)
+        write_report(frame, path, fmt)
+    finally:
+        frame.unpersist()
+    return read_report(spark, path, fmt, report.schema)
+
+
+def csv_sink(spark, folder):
+    """The leisure report written as CSV with a header and read back unchanged."""
+    return _write_twice_and_read(spark, category_transactions(spark, folder), "category_transactions", CSV)
+
+
+def orc_sink(spark, folder):
+    """The high-value purchases report written as ORC and read back."""
+    return _write_twice_and_read(spark, high_value_clients(spark, folder), "high_value_clients", ORC)
+
+
+def parquet_sink(spark, folder):
+    """The nested enriched table and the London report written as Parquet; the
+    enriched table read back."""
+    tx = transactions(spark, folder)
+    _write_twice_and_read(spark, reports.clients_in_city(tx), "clients_in_city", PARQUET)
+    return _write_twice_and_read(spark, geo.with_country(tx, shapes(spark, folder)), "with_country", PARQUET)
