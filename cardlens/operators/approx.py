@@ -3,20 +3,23 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# log2 of the HLL sketch's bucket count: about 0.8% standard error, and exact
-# counting while a group holds few distinct values.
-HLL_LG_K = 14
+# log2 of the Theta sketch's nominal entries: exact while a group holds fewer
+# distinct values than that, about 0.8% standard error beyond.
+THETA_LG_K = 14
 # Rank error of the quantile summaries: 1 / accuracy of the group's rows.
 QUANTILE_ACCURACY = 10_000
 # Frequent-item sketch size; its count error is a few rows per thousand tracked.
 TOP_ITEMS_TRACKED = 10_000
 
 
-def approx_distinct_clients_per_city(tx: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
-    """Estimated distinct client names per city (HLL sketch)."""
-    return tx.groupBy(F.col("geolocation.city").alias("city")).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg(F.col("client.name"), lg_k)).cast("double").alias("distinct_names")
-    )
+def approx_distinct_clients_per_city(tx: DataFrame, lg_k: int = THETA_LG_K) -> DataFrame:
+    """Estimated distinct client names per city (Theta sketch, merged map-side).
+
+    Sketches skip empty strings, so each name is prefixed with one fixed character;
+    the empty name then counts like any other exact string.
+    """
+    sketch = F.expr(f"theta_sketch_estimate(theta_sketch_agg(concat('#', client.name), {lg_k}))")
+    return tx.groupBy(F.col("geolocation.city").alias("city")).agg(sketch.cast("double").alias("distinct_names"))
 
 
 def approx_amount_quantiles_per_category(tx: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

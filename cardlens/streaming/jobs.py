@@ -1,10 +1,16 @@
 """Streaming jobs: per-batch reports, running totals, daily and hourly counts.
 
 Every job reads the payment topic (``cardlens.sources.messages.stream_source``),
-collapses repeated deliveries of a message with a watermark on the broker time
-(copies share it, so state for a message is dropped once the stream has moved
-``dedupe_delay`` past it), checkpoints its progress, and writes outputs that a
-replayed micro-batch overwrites instead of duplicating.
+collapses repeated deliveries of a message by its (topic, partition, offset)
+key, checkpoints its progress, and writes outputs that a replayed micro-batch
+overwrites instead of duplicating.
+
+Deduplication is exact: the keys seen so far live in the state store, so a copy
+is recognised however late it arrives and however the batches fall, and no
+message is ever dropped for being old. The state grows with the number of
+distinct messages; on large streams run the session with the RocksDB state
+store (``spark.sql.streaming.stateStore.providerClass``), which keeps it on
+local disk and checkpoints it incrementally.
 """
 
 from collections.abc import Mapping
@@ -31,15 +37,14 @@ from cardlens.sources.sinks import PARQUET, write_report
 from cardlens.streaming import keyed_table
 
 TRIGGER_INTERVAL = "5 seconds"
-DEDUPE_DELAY = "1 day"
 QUARANTINE = "quarantine_bad_messages"
 MESSAGES = "result_messages"
 LONDON_COUNTS = "clients_in_city"
 
 
-def deduplicated(messages: DataFrame, delay: str = DEDUPE_DELAY) -> DataFrame:
-    """One row per (topic, part_no, msg_offset) across micro-batches, with bounded state."""
-    return messages.withWatermark("msg_time", delay).dropDuplicatesWithinWatermark(MESSAGE_KEY)
+def deduplicated(messages: DataFrame) -> DataFrame:
+    """One row per (topic, part_no, msg_offset) across all micro-batches and restarts."""
+    return messages.dropDuplicates(MESSAGE_KEY)
 
 
 def _start(frame_writer, checkpoint: str, available_now: bool, trigger: str) -> StreamingQuery:
@@ -83,7 +88,6 @@ def stream_reports(
     topics: Mapping[str, str] | None = None,
     available_now: bool = False,
     trigger: str = TRIGGER_INTERVAL,
-    dedupe_delay: str = DEDUPE_DELAY,
 ) -> StreamingQuery:
     """Compute the eight reports on every micro-batch, write them and publish their rows.
 
@@ -122,7 +126,7 @@ def stream_reports(
             for frame in held:
                 frame.unpersist()
 
-    writer = deduplicated(messages, dedupe_delay).writeStream.foreachBatch(process)
+    writer = deduplicated(messages).writeStream.foreachBatch(process)
     return _start(writer, checkpoint, available_now, trigger)
 
 
@@ -136,7 +140,6 @@ def city_totals_upsert(
     checkpoint: str,
     available_now: bool = False,
     trigger: str = TRIGGER_INTERVAL,
-    dedupe_delay: str = DEDUPE_DELAY,
 ) -> StreamingQuery:
     """Keep ``table_path`` (a keyed table, see :mod:`keyed_table`) holding running
     per-city payment counts and the latest broker time, merged batch by batch."""
@@ -152,7 +155,7 @@ def city_totals_upsert(
             spark, table_path, changes, ["city"], keyed_table.add_counts("city", "transactionsCount", "last_msg_time"), batch_id
         )
 
-    writer = deduplicated(messages, dedupe_delay).writeStream.foreachBatch(process)
+    writer = deduplicated(messages).writeStream.foreachBatch(process)
     return _start(writer, checkpoint, available_now, trigger)
 
 
@@ -162,7 +165,6 @@ def daily_city_counts(
     checkpoint: str,
     available_now: bool = False,
     trigger: str = TRIGGER_INTERVAL,
-    dedupe_delay: str = DEDUPE_DELAY,
 ) -> StreamingQuery:
     """Payments per (UTC payment day, city), late messages included.
 
@@ -170,7 +172,7 @@ def daily_city_counts(
     the rows it changed (update mode) and they replace those rows of the keyed
     table at ``table_path``.
     """
-    records = deduplicated(messages, dedupe_delay)
+    records = deduplicated(messages)
     classified = classify_records(decode_messages(records, dedupe=False))
     counts = (
         classified.where(F.col("reject_reason").isNull())
@@ -221,7 +223,6 @@ def partition_progress(
     checkpoint: str,
     available_now: bool = True,
     trigger: str = TRIGGER_INTERVAL,
-    dedupe_delay: str = DEDUPE_DELAY,
 ) -> StreamingQuery:
     """Per batch and topic partition: distinct messages processed and the last offset.
 
@@ -235,7 +236,7 @@ def partition_progress(
         )
         summary.write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
 
-    writer = deduplicated(messages, dedupe_delay).writeStream.foreachBatch(process)
+    writer = deduplicated(messages).writeStream.foreachBatch(process)
     return _start(writer, checkpoint, available_now, trigger)
 
 
