@@ -3,18 +3,31 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from cardlens.functions.categories import LEISURE
 from cardlens.operators import reports
 from cardlens.sources.sinks import CSV, ORC, PARQUET
 
 
 @dataclass(frozen=True)
 class Report:
+    """One report: its name, storage format, whether it reads the country lookup,
+    how to compute it, and (for reports that keep only some rows) the row test
+    that decides whether it has any rows at all."""
+
     name: str
     fmt: str
     needs_country: bool
     compute: Callable[..., DataFrame]
+    keeps: Callable[[], Column] | None = None
+
+    def present(self) -> Column:
+        """Aggregate that counts the transactions this report would keep."""
+        if self.keeps is None:
+            return F.count(F.lit(1))
+        return F.count_if(self.keeps())
 
 
 def _last_30(tx: DataFrame, recent_days: int | None) -> DataFrame:
@@ -23,13 +36,37 @@ def _last_30(tx: DataFrame, recent_days: int | None) -> DataFrame:
     return reports.last_n_days(tx, recent_days)
 
 
+def _recent_keeps() -> Column:
+    # Rows of the 30-day report: every dated row as written; with a day count the
+    # window may still be empty, so its emptiness is checked on the report itself.
+    return F.col("date").isNotNull()
+
+
 # In publishing order. ``compute`` takes (transactions, enriched, recent_days).
 REPORTS = [
     Report("transactions_per_city", CSV, False, lambda tx, en, d: reports.transactions_per_city(tx)),
-    Report("high_value_clients", ORC, False, lambda tx, en, d: reports.high_value_clients(tx)),
-    Report("clients_in_city", PARQUET, False, lambda tx, en, d: reports.clients_in_city(tx)),
-    Report("category_transactions", CSV, False, lambda tx, en, d: reports.category_transactions(tx)),
-    Report("last_30_days_as_written", CSV, False, lambda tx, en, d: _last_30(tx, d)),
+    Report(
+        "high_value_clients",
+        ORC,
+        False,
+        lambda tx, en, d: reports.high_value_clients(tx),
+        lambda: F.col("amount") > reports.HIGH_VALUE_THRESHOLD,
+    ),
+    Report(
+        "clients_in_city",
+        PARQUET,
+        False,
+        lambda tx, en, d: reports.clients_in_city(tx),
+        lambda: F.col("geolocation.city") == reports.HOME_CITY,
+    ),
+    Report(
+        "category_transactions",
+        CSV,
+        False,
+        lambda tx, en, d: reports.category_transactions(tx),
+        lambda: F.col("category") == LEISURE,
+    ),
+    Report("last_30_days_as_written", CSV, False, lambda tx, en, d: _last_30(tx, d), _recent_keeps),
     Report("with_country", PARQUET, True, lambda tx, en, d: en),
     Report("transactions_per_country", CSV, True, lambda tx, en, d: reports.transactions_per_country(en)),
     Report("transactions_per_payment_type", CSV, False, lambda tx, en, d: reports.transactions_per_payment_type(tx)),

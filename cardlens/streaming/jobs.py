@@ -53,27 +53,29 @@ def _start(frame_writer, checkpoint: str, available_now: bool, trigger: str) ->
     return writer.start()
 
 
-def batch_transactions(batch: DataFrame, on_error: str, quarantine_path: str | None) -> DataFrame:
+def batch_transactions(batch: DataFrame, on_error: str, quarantine_path: str | None):
     """Transactions of one micro-batch of messages, applying the error policy.
 
     The classified batch is persisted, so the micro-batch (and the stream's dedupe
-    state behind it) is read once however many outputs use it; the caller
-    unpersists the returned frame's source via :func:`release`.
+    state behind it) is read once however many outputs use it. One aggregate
+    decides whether anything was rejected; the quarantine is written only then.
+    Returns (transactions, classified batch, number of valid records).
     """
     classified = classify_records(decode_messages(batch, dedupe=False)).persist()
+    rejected_test = F.col("reject_reason").isNotNull()
+    stats = classified.agg(F.count_if(rejected_test).alias("rejected"), F.count_if(~rejected_test).alias("valid")).first()
     if on_error == FAIL:
-        bad = classified.where(F.col("reject_reason").isNotNull()).select("part_no", "msg_offset", "reject_reason").head(1)
-        if bad:
-            b = bad[0]
+        if stats["rejected"]:
+            b = classified.where(rejected_test).select("part_no", "msg_offset", "reject_reason").head(1)[0]
             classified.unpersist()
             raise ValueError(f"message {b['part_no']}/{b['msg_offset']} rejected: {b['reject_reason']}")
     elif on_error == DROP:
-        if quarantine_path is not None:
+        if stats["rejected"] and quarantine_path is not None:
             write_report(quarantine_from_records(classified), quarantine_path, PARQUET)
     else:
         classified.unpersist()
         raise ValueError(f"on_error must be {FAIL!r} or {DROP!r}")
-    return facts_from_records(classified, DROP), classified
+    return facts_from_records(classified, DROP), classified, stats["valid"]
 
 
 def stream_reports(
@@ -101,20 +103,26 @@ def stream_reports(
     index = country_index(shapes).persist()
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        tx, classified = batch_transactions(batch, on_error, f"{out_dir}/{QUARANTINE}/batch_id={batch_id}")
+        tx, classified, valid = batch_transactions(batch, on_error, f"{out_dir}/{QUARANTINE}/batch_id={batch_id}")
         held = [classified]
         try:
+            if not valid:
+                return
             tx = tx.persist()
             held.append(tx)
-            if tx.isEmpty():
-                return
+            # One pass decides which reports have rows in this batch.
+            present = tx.agg(*[r.present().alias(r.name) for r in REPORTS]).first().asDict()
+            if recent_days is not None:
+                present["last_30_days_as_written"] = 1
             enriched = with_country(tx, index=index).persist()
             held.append(enriched)
             produced = {}
             for report in REPORTS:
+                if not present[report.name]:
+                    continue
                 frame = report.compute(tx, enriched, recent_days).persist()
                 held.append(frame)
-                if frame.isEmpty():
+                if recent_days is not None and report.name == "last_30_days_as_written" and frame.isEmpty():
                     continue
                 write_report(frame, f"{out_dir}/{report.name}/batch_id={batch_id}", report.fmt)
                 produced[report.name] = frame
