@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardlens.functions.dates import utc_day
 from cardlens.functions.text import name_key, trim_control
 from cardlens.schema import CSV_FIELDS
 
@@ -37,3 +38,18 @@ def name_variants(tx: DataFrame) -> DataFrame:
         .agg(F.array_sort(F.collect_list("name")).alias("variants"), F.sum("n").alias("transactionsCount"))
         .where(F.size("variants") >= 2)
     )
+
+
+def rejects_per_source_file(rejected: DataFrame) -> DataFrame:
+    """Rejected CSV lines per landing file and failing field (from a quarantine table)."""
+    return rejected.groupBy("source_file", "field").agg(F.count(F.lit(1)).alias("lines"))
+
+
+def arrival_lateness_per_day(records: DataFrame, lateness_seconds: int = 3600) -> DataFrame:
+    """Per UTC arrival day: dated messages, and how many arrived more than
+    ``lateness_seconds`` after their payment."""
+    dated = records.where(F.col("transactionDate").isNotNull())
+    late = (F.unix_micros("msg_time") - F.unix_micros("transactionDate")) > F.lit(lateness_seconds * 1_000_000)
+    return dated.groupBy(utc_day(F.col("msg_time")).alias("arrival_day")).agg(
+        F.count(F.lit(1)).alias("messages"), F.count_if(late).alias("late_messages")
+    )

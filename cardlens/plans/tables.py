@@ -274,6 +274,14 @@ def dedupe_payments(spark, folder):
     return quality.dedupe_payments(payments(spark, folder))
 
 
+def rejects_per_source_file(spark, folder):
+    return quality.rejects_per_source_file(quarantine_bad_rows(spark, folder))
+
+
+def arrival_lateness_per_day(spark, folder):
+    return quality.arrival_lateness_per_day(decoded(spark, folder))
+
+
 def approx_distinct_clients_per_city(spark, folder):
     return approx.approx_distinct_clients_per_city(transactions(spark, folder))
 
