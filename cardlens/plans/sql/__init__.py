@@ -15,8 +15,16 @@ _BLOCKS = [
     ("replies", "replies"),
     ("best_replies", "best_replies"),
     ("records", "records"),
+    ("mtx", "message_transactions"),
+    ("message_point_countries", "message_point_countries"),
 ]
-_NEEDS = {"tx": ["parsed_lines"], "point_countries": ["tx"], "best_replies": ["replies"]}
+_NEEDS = {
+    "tx": ["parsed_lines"],
+    "point_countries": ["tx"],
+    "best_replies": ["replies"],
+    "mtx": ["records"],
+    "message_point_countries": ["mtx"],
+}
 
 
 def _text(stem: str) -> str:
@@ -33,7 +41,11 @@ def available() -> list[str]:
 
 def duckdb_sql(name: str) -> str:
     """Full DuckDB statement for query ``name`` over views named like the tables."""
-    body = _text(name)
+    return with_blocks(_text(name))
+
+
+def with_blocks(body: str) -> str:
+    """``body`` prefixed with the shared CTEs it names (and those they need)."""
     wanted: set[str] = set()
 
     def want(cte: str) -> None:

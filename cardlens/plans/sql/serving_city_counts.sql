@@ -1,8 +1,6 @@
--- Batch and speed counts per city. (DuckDB dialect)
+-- Batch and speed counts per city (DuckDB dialect)
 SELECT city, coalesce(b, 0) AS batch_count, coalesce(s, 0) AS speed_count, coalesce(b, 0) + coalesce(s, 0) AS total FROM
   (SELECT city, count(*) AS b FROM tx GROUP BY city)
   FULL OUTER JOIN
-  (SELECT regexp_replace(city, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS city, count(*) AS s FROM records
-   WHERE readable AND transactionDate IS NOT NULL AND price IS NOT NULL AND name IS NOT NULL AND ccc IS NOT NULL
-     AND city IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL AND description IS NOT NULL GROUP BY 1)
+  (SELECT city, count(*) AS s FROM mtx GROUP BY city)
   USING (city)
