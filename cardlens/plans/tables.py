@@ -19,7 +19,7 @@ from cardlens.operators.normalize import normalize_csv as normalize_csv_frame
 from cardlens.operators.normalize import quarantine_csv_lines, quarantine_from_records
 from cardlens.plans.publish import result_messages as publish_rows
 from cardlens.plans.registry import REPORTS
-from cardlens.plans.workspace import new_work_dir
+from cardlens.plans.workspace import checkpoint_root, new_work_dir
 from cardlens.sources import messages as msg
 from cardlens.sources.csv import csv_lines as export_csv_lines
 from cardlens.sources.sinks import CSV, ORC, PARQUET, read_report, write_report
@@ -362,9 +362,15 @@ def serving_city_counts(spark, folder):
 
 
 def result_messages(spark, folder):
-    """Every row of the eight reports as a text message to its report's topic."""
-    tx = transactions(spark, folder)
-    en = geo.with_country(tx, shapes(spark, folder))
+    """Every row of the eight reports as a text message to its report's topic.
+
+    The validated transactions and the enriched table are checkpointed (to the
+    shared checkpoint folder) so the eight reports read them instead of parsing
+    the lines eight times.
+    """
+    checkpoint_root(spark)
+    tx = transactions(spark, folder).checkpoint(eager=True)
+    en = geo.with_country(tx, shapes(spark, folder)).checkpoint(eager=True)
     return publish_rows({r.name: r.compute(tx, en, None) for r in REPORTS})
 
 
