@@ -1,8 +1,8 @@
 """Reports over the nested transaction table.
 
-Every report is a ``DataFrame -> DataFrame`` function. The constants of the
-original service (purchases over 500, the city London, the leisure category,
-30 days) are default arguments. Groupings are plain ``groupBy`` aggregates, so
+Every report is a ``DataFrame -> DataFrame`` function. The report constants
+(purchases over 500, the city London, the leisure category, 30 days) are
+default arguments. Groupings are plain ``groupBy`` aggregates, so
 Spark combines partial counts map-side and a hot key (one city or one name
 holding a large share of all rows) costs one row per map task in the shuffle.
 """
@@ -19,6 +19,7 @@ HOME_CITY = "London"
 RECENT_DAYS = 30
 EPOCH = dt.date(1970, 1, 1)
 
+
 def _flat_columns() -> list[Column]:
     return [
         F.col("client.id").alias("id"),
@@ -71,7 +72,7 @@ def latest_date_value(tx: DataFrame) -> Column:
 
 
 def last_30_days_as_written(tx: DataFrame, days: int = RECENT_DAYS) -> DataFrame:
-    """Rows per name where ``date - latest < days``, the test the original job applies.
+    """Rows per name where ``date - latest < days``: the 30-day test exactly as written.
 
     No date lies after the latest, so every dated row passes: this equals a plain
     count per name. :func:`last_n_days` is the window the name promises.

@@ -1,9 +1,7 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
-from cardlens.operators.geo import country_index
 from cardlens.plans.batch import batch_reports
 from cardlens.plans.registry import REPORT_NAMES
 from cardlens.schema import SHAPES_SCHEMA
