@@ -15,7 +15,7 @@ local disk and checkpoints it incrementally.
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -37,6 +37,7 @@ from cardlens.sources.sinks import PARQUET, write_report
 from cardlens.streaming import keyed_table
 
 TRIGGER_INTERVAL = "5 seconds"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 QUARANTINE = "quarantine_bad_messages"
 MESSAGES = "result_messages"
 LONDON_COUNTS = "clients_in_city"
@@ -47,10 +48,23 @@ def deduplicated(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(MESSAGE_KEY)
 
 
-def _start(frame_writer, checkpoint: str, available_now: bool, trigger: str) -> StreamingQuery:
+def _start(
+    frame_writer, checkpoint: str, available_now: bool, trigger: str, state_partitions: int | None = None
+) -> StreamingQuery:
+    """Start a query. ``state_partitions`` sets the shuffle and state partitions of a
+    new checkpoint (they are fixed for its lifetime; a restart keeps the stored
+    value); the session's own setting is restored once the query has started."""
     writer = frame_writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
-    return writer.start()
+    if state_partitions is None:
+        return writer.start()
+    spark = SparkSession.active()
+    previous = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, previous)
 
 
 def batch_transactions(batch: DataFrame, on_error: str, quarantine_path: str | None):
@@ -90,6 +104,7 @@ def stream_reports(
     topics: Mapping[str, str] | None = None,
     available_now: bool = False,
     trigger: str = TRIGGER_INTERVAL,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Compute the eight reports on every micro-batch, write them and publish their rows.
 
@@ -135,7 +150,7 @@ def stream_reports(
                 frame.unpersist()
 
     writer = deduplicated(messages).writeStream.foreachBatch(process)
-    return _start(writer, checkpoint, available_now, trigger)
+    return _start(writer, checkpoint, available_now, trigger, state_partitions)
 
 
 def _city(col: str = "city") -> F.Column:
@@ -148,6 +163,7 @@ def city_totals_upsert(
     checkpoint: str,
     available_now: bool = False,
     trigger: str = TRIGGER_INTERVAL,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep ``table_path`` (a keyed table, see :mod:`keyed_table`) holding running
     per-city payment counts and the latest broker time, merged batch by batch."""
@@ -164,7 +180,7 @@ def city_totals_upsert(
         )
 
     writer = deduplicated(messages).writeStream.foreachBatch(process)
-    return _start(writer, checkpoint, available_now, trigger)
+    return _start(writer, checkpoint, available_now, trigger, state_partitions)
 
 
 def daily_city_counts(
@@ -173,6 +189,7 @@ def daily_city_counts(
     checkpoint: str,
     available_now: bool = False,
     trigger: str = TRIGGER_INTERVAL,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Payments per (UTC payment day, city), late messages included.
 
@@ -192,7 +209,7 @@ def daily_city_counts(
         keyed_table.upsert(batch.sparkSession, table_path, batch, ["date", "city"], keyed_table.replace_rows(["date", "city"]), batch_id)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(process)
-    return _start(writer, checkpoint, available_now, trigger)
+    return _start(writer, checkpoint, available_now, trigger, state_partitions)
 
 
 def hourly_city_counts(
@@ -202,6 +219,7 @@ def hourly_city_counts(
     lateness: str = "1 hour",
     available_now: bool = False,
     trigger: str = TRIGGER_INTERVAL,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Payments per city in one-hour event-time windows.
 
@@ -222,7 +240,7 @@ def hourly_city_counts(
         )
     )
     writer = counts.writeStream.outputMode("append").format("parquet").option("path", out_path)
-    return _start(writer, checkpoint, available_now, trigger)
+    return _start(writer, checkpoint, available_now, trigger, state_partitions)
 
 
 def partition_progress(
@@ -231,6 +249,7 @@ def partition_progress(
     checkpoint: str,
     available_now: bool = True,
     trigger: str = TRIGGER_INTERVAL,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Per batch and topic partition: distinct messages processed and the last offset.
 
@@ -245,10 +264,12 @@ def partition_progress(
         summary.write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
 
     writer = deduplicated(messages).writeStream.foreachBatch(process)
-    return _start(writer, checkpoint, available_now, trigger)
+    return _start(writer, checkpoint, available_now, trigger, state_partitions)
 
 
-def land_messages(messages: DataFrame, out_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def land_messages(
+    messages: DataFrame, out_path: str, checkpoint: str, available_now: bool = True, state_partitions: int | None = None
+) -> StreamingQuery:
     """Copy the topic to Parquet files as delivered (repeats included), checkpointed."""
     writer = messages.select("topic", "part_no", "msg_offset", "msg_time", "value").writeStream.format("parquet")
-    return _start(writer.option("path", out_path), checkpoint, available_now, TRIGGER_INTERVAL)
+    return _start(writer.option("path", out_path), checkpoint, available_now, TRIGGER_INTERVAL, state_partitions)
