@@ -88,6 +88,7 @@ def test_city_totals_upsert_matches_batch_and_replay_changes_nothing(spark, data
 
 
 def test_keyed_table_replay_is_idempotent(spark, scratch):
+    # Cities and counts made up for the test.
     path = f"{scratch}/kt"
     merge = keyed_table.add_counts("city", "n")
     b0 = spark.createDataFrame([("A", 1), ("B", 2)], "city string, n long")
