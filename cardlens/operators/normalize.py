@@ -219,9 +219,10 @@ def _record_ids(records: DataFrame, id_col: str | None) -> Column:
     return F.shiftleft(F.col("part_no").cast("long"), _OFFSET_BITS) + F.col("msg_offset") + F.lit(1)
 
 
-def _record_facts(classified: DataFrame, id_col: str | None = None) -> DataFrame:
+def _record_facts(classified: DataFrame, id_col: str | None = None, extra: list[str] | None = None) -> DataFrame:
     description = trim_control(F.col("description"))
     return classified.select(
+        *[F.col(c) for c in extra or []],
         F.struct(
             _record_ids(classified, id_col).alias("id"),
             trim_control(F.col("name")).alias("name"),
@@ -258,6 +259,12 @@ def normalize_records(records: DataFrame, id_col: str | None = None, on_error: s
     return facts_from_records(classify_records(records), on_error, id_col)
 
 
+def facts_with_reasons(classified: DataFrame) -> DataFrame:
+    """Every classified record as a transaction row, with its message position,
+    payload and ``reject_reason`` kept in front (null reason: a valid record)."""
+    return _record_facts(classified, None, extra=["part_no", "msg_offset", "value", "reject_reason"])
+
+
 def quarantine_from_records(classified: DataFrame) -> DataFrame:
     """Rejected messages of :func:`classify_records`: position, reason and payload."""
     return classified.where(F.col("reject_reason").isNotNull()).select(

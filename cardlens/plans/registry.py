@@ -23,11 +23,11 @@ class Report:
     compute: Callable[..., DataFrame]
     keeps: Callable[[], Column] | None = None
 
-    def present(self) -> Column:
-        """Aggregate that counts the transactions this report would keep."""
-        if self.keeps is None:
-            return F.count(F.lit(1))
-        return F.count_if(self.keeps())
+    def present(self, valid: Column | None = None) -> Column:
+        """Aggregate that counts the transactions this report would keep (among
+        the rows where ``valid`` holds, when given)."""
+        test = F.lit(True) if self.keeps is None else self.keeps()
+        return F.count_if(test if valid is None else valid & test)
 
 
 def _last_30(tx: DataFrame, recent_days: int | None) -> DataFrame:

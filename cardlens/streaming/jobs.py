@@ -28,8 +28,7 @@ from cardlens.operators.normalize import (
     MESSAGE_KEY,
     classify_records,
     decode_messages,
-    facts_from_records,
-    quarantine_from_records,
+    facts_with_reasons,
 )
 from cardlens.plans.publish import result_messages, write_messages
 from cardlens.plans.registry import REPORTS
@@ -70,26 +69,34 @@ def _start(
 def batch_transactions(batch: DataFrame, on_error: str, quarantine_path: str | None):
     """Transactions of one micro-batch of messages, applying the error policy.
 
-    The classified batch is persisted, so the micro-batch (and the stream's dedupe
-    state behind it) is read once however many outputs use it. One aggregate
-    decides whether anything was rejected; the quarantine is written only then.
-    Returns (transactions, classified batch, number of valid records).
+    Every record is turned into a transaction row that keeps its reject reason,
+    and that frame is persisted, so the micro-batch (and the dedupe state behind
+    it) is read once. One aggregate then counts rejected and valid records and,
+    per report, the valid rows it would keep; the quarantine is written only when
+    something was rejected. Returns (transactions, persisted frame, counts).
     """
-    classified = classify_records(decode_messages(batch, dedupe=False)).persist()
-    rejected_test = F.col("reject_reason").isNotNull()
-    stats = classified.agg(F.count_if(rejected_test).alias("rejected"), F.count_if(~rejected_test).alias("valid")).first()
+    scored = facts_with_reasons(classify_records(decode_messages(batch, dedupe=False))).persist()
+    valid = F.col("reject_reason").isNull()
+    counts = scored.agg(
+        F.count_if(~valid).alias("_rejected"),
+        F.count_if(valid).alias("_valid"),
+        *[r.present(valid).alias(r.name) for r in REPORTS],
+    ).first().asDict()
+    rejected = scored.where(~valid)
     if on_error == FAIL:
-        if stats["rejected"]:
-            b = classified.where(rejected_test).select("part_no", "msg_offset", "reject_reason").head(1)[0]
-            classified.unpersist()
+        if counts["_rejected"]:
+            b = rejected.select("part_no", "msg_offset", "reject_reason").head(1)[0]
+            scored.unpersist()
             raise ValueError(f"message {b['part_no']}/{b['msg_offset']} rejected: {b['reject_reason']}")
     elif on_error == DROP:
-        if stats["rejected"] and quarantine_path is not None:
-            write_report(quarantine_from_records(classified), quarantine_path, PARQUET)
+        if counts["_rejected"] and quarantine_path is not None:
+            quarantine = rejected.select("part_no", "msg_offset", F.col("reject_reason").alias("reason"), "value")
+            write_report(quarantine, quarantine_path, PARQUET)
     else:
-        classified.unpersist()
+        scored.unpersist()
         raise ValueError(f"on_error must be {FAIL!r} or {DROP!r}")
-    return facts_from_records(classified, DROP), classified, stats["valid"]
+    tx = scored.where(valid).drop("part_no", "msg_offset", "value", "reject_reason")
+    return tx, scored, counts
 
 
 def stream_reports(
@@ -118,15 +125,11 @@ def stream_reports(
     index = country_index(shapes).persist()
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        tx, classified, valid = batch_transactions(batch, on_error, f"{out_dir}/{QUARANTINE}/batch_id={batch_id}")
-        held = [classified]
+        tx, scored, present = batch_transactions(batch, on_error, f"{out_dir}/{QUARANTINE}/batch_id={batch_id}")
+        held = [scored]
         try:
-            if not valid:
+            if not present["_valid"]:
                 return
-            tx = tx.persist()
-            held.append(tx)
-            # One pass decides which reports have rows in this batch.
-            present = tx.agg(*[r.present().alias(r.name) for r in REPORTS]).first().asDict()
             if recent_days is not None:
                 present["last_30_days_as_written"] = 1
             enriched = with_country(tx, index=index).persist()
