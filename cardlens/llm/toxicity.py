@@ -22,7 +22,7 @@ from cardlens.llm.trees import boosting_score, isotonic, train_boosting
 
 #: Second-person words of the corpus languages.
 SECOND_PERSON = frozenset("you your yours yourself u du dich dir dein deine ihr euch tu te toi ton ta vous votre usted tú ti eres".split())
-STEM_LENGTHS = (4, 5, 6)
+STEM_LENGTHS = (4, 5, 6, 7, 8)
 NEAR = 4
 _EDGES = ".,;:!?\"'()[]{}*_-|&$%#<>/\\"
 # Marks and digits that stand for letters inside a word, and the letters they stand for.
@@ -37,16 +37,16 @@ def units(word: str) -> list[str]:
     return [word, *(word[:n] + "*" for n in STEM_LENGTHS if len(word) > n)]
 
 
-def learn_lexicon(toxic: Counter, clean: Counter, toxic_docs: int, clean_docs: int, least_docs: int = 5, least_odds: float = 4.0) -> dict[str, float]:
+def learn_lexicon(toxic: Counter, clean: Counter, toxic_docs: int, clean_docs: int, least_docs: int = 5, least_odds: float = 1.5) -> dict[str, float]:
     """Log ratio of document shares for units (see :func:`units`) that mark toxic documents.
 
-    ``toxic`` and ``clean`` count documents per unit. The entries for which more than a
-    twentieth of the documents with the unit are clean are left out.
+    ``toxic`` and ``clean`` count documents per unit. Units that more clean than toxic
+    documents have are left out.
     """
     lexicon = {}
     for unit, docs in toxic.items():
         odds = float(np.log((docs + 0.5) / (toxic_docs + 1)) - np.log((clean[unit] + 0.5) / (clean_docs + 1)))
-        if docs >= least_docs and odds >= least_odds and clean[unit] * 20 <= docs:
+        if docs >= least_docs and odds >= least_odds and clean[unit] <= docs:
             lexicon[unit] = odds
     return lexicon
 
@@ -148,7 +148,7 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = 10_000, id_col: str =
     own = settled(texts.join(chosen, "id"))
     sizes = {r["label"]: r["count"] for r in own.groupBy("label").count().collect()}
     counted = own.mapInPandas(_count_units, "unit string, clean bigint, toxic bigint").groupBy("unit").agg(F.sum("toxic"), F.sum("clean")).toDF("unit", "toxic", "clean")
-    found = counted.where("toxic >= 5 and clean * 20 <= toxic").collect()
+    found = counted.where("toxic >= 5 and clean <= toxic").collect()
     toxic, clean = Counter({r["unit"]: r["toxic"] for r in found}), Counter({r["unit"]: r["clean"] for r in found})
     lexicon = learn_lexicon(toxic, clean, sizes.get(1, 0), sizes.get(0, 0))
     schema = ", ".join(f"f{k} double" for k in range(len(FEATURES)))
