@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from cardlens.functions.text import trim_control
 
-# Optional sign and ASCII digits, nothing else (no space, point or comma).
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+# Optional sign and ASCII digits, nothing else (no space, point, comma or line end).
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # Optional sign, digits with at most one point and at least one digit,
 # then an optional exponent.
-DECIMAL_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def parse_integer(text: Column) -> Column:

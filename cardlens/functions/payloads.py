@@ -5,26 +5,45 @@ from pyspark.sql import functions as F
 
 from cardlens.schema import NO_COUNTRY, RECORD_FIELDS, RECORD_SCHEMA
 
-# A payload is one JSON object: it must open with '{' and parse completely.
+# A payload is one JSON object: it must open with '{' and nothing may follow it.
 _OBJECT_START = r"^[ \t\r\n]*\{"
 # Where the country name sits in a reverse-geocoding reply.
 REPLY_COUNTRY_PATH = "$.results[0].address_components[0].long_name"
 
 
 def is_json_object(text: Column) -> Column:
-    """True when ``text`` is exactly one well-formed JSON object."""
-    return F.coalesce(text.rlike(_OBJECT_START) & F.try_parse_json(text).isNotNull(), F.lit(False))
+    """True when ``text`` is exactly one well-formed JSON object.
+
+    The JSON reader stops after the first value. So the text is put into an array in
+    front of its own hash: only if it is one whole value is the hash the second element.
+    """
+    mark = F.sha2(text, 256)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')))
+    return F.coalesce(text.rlike(_OBJECT_START) & (F.try_variant_get(pair, "$[1]", "string") == mark), F.lit(False))
+
+
+# Instants need their own offset, so that the session's time zone plays no part.
+_WITH_OFFSET = r"(Z|[+-][0-9]{2}:?[0-9]{2})\z"
 
 
 def decode_record(value: Column) -> Column:
     """Typed payment record from a JSON payload; null when the payload is unreadable.
 
     Each field takes the same-named key. A missing key, JSON null or a value of the
-    wrong JSON type (a quoted price, a fractional account number) nulls that field only.
-    Instants carry their own offset or ``Z``.
+    wrong JSON type (a quoted price, a fractional account number, a number for a name,
+    a time without ``Z`` or offset) nulls that field only.
     """
-    parsed = F.from_json(value, RECORD_SCHEMA)
-    return F.when(is_json_object(value), parsed)
+    parsed, variant = F.from_json(value, RECORD_SCHEMA), F.try_parse_json(value)
+    fields = []
+    for field in RECORD_SCHEMA.fields:
+        is_text = _variant_is_string(variant, f"$.{field.name}")
+        kind = field.dataType.typeName()
+        if kind == "timestamp":
+            fits = is_text & F.try_variant_get(variant, f"$.{field.name}", "string").rlike(_WITH_OFFSET)
+        else:
+            fits = is_text if kind == "string" else ~is_text
+        fields.append(F.when(fits, parsed[field.name]).alias(field.name))
+    return F.when(is_json_object(value), F.struct(*fields))
 
 
 def encode_record(record_cols: list[Column] | None = None) -> Column:

@@ -71,15 +71,13 @@ def latest_date_value(tx: DataFrame) -> Column:
     return latest_date(tx).scalar()
 
 
-def last_30_days_as_written(tx: DataFrame, days: int = RECENT_DAYS) -> DataFrame:
-    """Rows per name where ``date - latest < days``: the 30-day test exactly as written.
+def last_30_days_as_written(tx: DataFrame) -> DataFrame:
+    """Dated rows per name: what the 30-day test ``date - latest < 30`` keeps as it is written.
 
-    No date lies after the latest, so every dated row passes: this equals a plain
-    count per name. :func:`last_n_days` is the window the name promises.
+    No date lies after the latest, so every dated row passes, whatever the latest is.
+    :func:`last_n_days` is the window the name promises.
     """
-    latest = latest_date_value(tx)
-    kept = tx.where(F.datediff(F.col("date"), latest) < days)
-    return _count_by(kept, F.col("client.name").alias("name"))
+    return _count_by(tx.where(F.col("date").isNotNull()), F.col("client.name").alias("name"))
 
 
 def last_n_days(tx: DataFrame, days: int = RECENT_DAYS) -> DataFrame:
@@ -129,6 +127,13 @@ def monthly_client_activity(tx: DataFrame) -> DataFrame:
     return _count_by(tx, F.col("client.name").alias("name"), F.trunc("date", "month").alias("month"))
 
 
+def spend_per_country_month(enriched: DataFrame) -> DataFrame:
+    """Rows and total amount per looked-up country and first day of the month."""
+    return enriched.groupBy(F.col("geolocation.country").alias("country"), F.trunc("date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("transactionsCount"), F.sum("amount").alias("amount_total")
+    )
+
+
 def city_payment_type_counts(tx: DataFrame) -> DataFrame:
     """Rows per (city, card type); sums over card types give the per-city report."""
     return _count_by(tx, F.col("geolocation.city").alias("city"), F.col("creditCardType"))

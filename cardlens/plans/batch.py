@@ -34,11 +34,13 @@ def batch_reports(
     recent_days: int | None = None,
     id_col: str | None = None,
     single_file: bool = False,
+    csv_options: dict[str, str] | None = None,
 ) -> DataFrame:
     """Read payment CSV files, write the eight reports under ``out_dir``, return a summary.
 
     ``on_error="fail"`` stops before writing anything when a line is invalid;
     ``"drop"`` writes the rejected lines to ``out_dir/quarantine_bad_rows``.
+    ``csv_options`` go to :func:`csv_scan`, such as ``{"multiLine": "false"}`` for large files.
     ``recent_days`` switches the 30-day report to the true N-day window.
     Returns one row per report: its name, format and the rows written.
     """
@@ -46,7 +48,7 @@ def batch_reports(
         raise ValueError("an output folder is required")
     checkpoint_root(spark)
     try:
-        raw = csv_scan(spark, input_path, key_col=id_col)
+        raw = csv_scan(spark, input_path, key_col=id_col, file_col="source_file", **(csv_options or {}))
     except AnalysisException as err:
         raise FileNotFoundError(f"no payment CSV input at {input_path}") from err
 

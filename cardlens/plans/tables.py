@@ -13,10 +13,11 @@ from cardlens.functions.dates import event_date, parse_payment_date
 from cardlens.functions.numbers import parse_decimal, parse_integer
 from cardlens.functions.render import row_text as render_row
 from cardlens.functions.text import trim_control
-from cardlens.operators import approx, geo, quality, replies, reports
+from cardlens.operators import approx, geo, quality, replies, reports, travel
 from cardlens.operators.normalize import DROP, classify_records, facts_from_records
 from cardlens.operators.normalize import normalize_csv as normalize_csv_frame
 from cardlens.operators.normalize import quarantine_csv_lines, quarantine_from_records
+from cardlens.plans.publish import SUBJECT_COLUMNS
 from cardlens.plans.publish import result_messages as publish_rows
 from cardlens.plans.registry import REPORTS
 from cardlens.plans.workspace import checkpoint_root, new_work_dir
@@ -282,6 +283,18 @@ def arrival_lateness_per_day(spark, folder):
     return quality.arrival_lateness_per_day(decoded(spark, folder))
 
 
+def quarantine_trend(spark, folder):
+    return quality.quarantine_trend(payments(spark, folder), quarantine_bad_rows(spark, folder))
+
+
+def category_rule_suggestions(spark, folder):
+    return quality.category_rule_suggestions(transactions(spark, folder))
+
+
+def impossible_travel(spark, folder):
+    return travel.impossible_travel(decoded(spark, folder))
+
+
 def approx_distinct_clients_per_city(spark, folder):
     return approx.approx_distinct_clients_per_city(transactions(spark, folder))
 
@@ -309,6 +322,10 @@ def flat_with_country(spark, folder):
     return reports.flat_with_country(enriched(spark, folder))
 
 
+def spend_per_country_month(spark, folder):
+    return reports.spend_per_country_month(enriched(spark, folder))
+
+
 def leisure_per_country(spark, folder):
     return geo.leisure_per_country(enriched(spark, folder))
 
@@ -361,7 +378,7 @@ def serving_city_counts(spark, folder):
     ).withColumn("total", F.col("batch_count") + F.col("speed_count"))
 
 
-def result_messages(spark, folder):
+def result_messages(spark, folder, key_columns=None):
     """Every row of the eight reports as a text message to its report's topic.
 
     The validated transactions and the enriched table are checkpointed (to the
@@ -371,7 +388,12 @@ def result_messages(spark, folder):
     checkpoint_root(spark)
     tx = transactions(spark, folder).checkpoint(eager=True)
     en = geo.with_country(tx, shapes(spark, folder)).checkpoint(eager=True)
-    return publish_rows({r.name: r.compute(tx, en, None) for r in REPORTS})
+    return publish_rows({r.name: r.compute(tx, en, None) for r in REPORTS}, key_columns=key_columns)
+
+
+def keyed_result_messages(spark, folder):
+    """The same messages, keyed by what each row is about."""
+    return result_messages(spark, folder, SUBJECT_COLUMNS)
 
 
 # --- sinks: write, replace, read back --------------------------------------------------

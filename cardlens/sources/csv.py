@@ -1,5 +1,13 @@
 """Payment CSV files: reading landing files and exporting records in their layout."""
 
+import csv
+import io
+import re
+from collections.abc import Iterator
+from functools import reduce
+
+import pandas as pd
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,23 +26,61 @@ READ_OPTIONS = {
 }
 
 
+def _headers(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """The files under ``path`` by their header line; only the beginning of each file is read, on the executors."""
+
+    def first_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            lines = []
+            for file in batch["path"]:
+                store, name = fs.FileSystem.from_uri(re.sub("^file:/+", "file:///", file))
+                with store.open_input_stream(name) as stream, io.TextIOWrapper(stream, "utf-8", newline="") as text:
+                    lines.append(next(csv.reader(text), []))
+            yield pd.DataFrame({"path": batch["path"], "names": lines}, dtype=object)
+
+    files = spark.read.format("binaryFile").load(path).select("path")
+    found: dict[tuple[str, ...], list[str]] = {}
+    for row in files.mapInPandas(first_lines, "path string, names array<string>").collect():
+        if row["names"]:
+            found.setdefault(tuple(row["names"]), []).append(row["path"])
+    return found
+
+
 def csv_scan(
-    spark: SparkSession, path: str, fields: list[str] = CSV_FIELDS, key_col: str | None = None, **options: str
+    spark: SparkSession,
+    path: str,
+    fields: list[str] = CSV_FIELDS,
+    key_col: str | None = None,
+    file_col: str | None = None,
+    **options: str,
 ) -> DataFrame:
     """Read payment CSV files with a header line as untyped text.
 
-    Columns are bound by header name (never by position) and extra columns are
-    ignored; every value is kept exactly as written. ``path`` may be a folder, a
-    file or a glob. A header-only file yields no rows. ``key_col``, when the files
-    carry such a column, is kept in front as a BIGINT line key.
+    Columns are bound by each file's own header (never by position), so files of one
+    folder may order them differently; extra columns are ignored. Every value is kept
+    exactly as written. ``path`` may be a folder, a file or a glob. A header-only file
+    yields no rows. ``key_col``, when a file carries such a column, is kept in front as a
+    BIGINT line key; ``file_col`` names a column for the file that held the line.
+
+    By default a quoted field may hold line ends, which makes a file one task. Where no
+    field does, pass ``multiLine="false"``, and large files are split over many tasks.
     """
     opts = {**READ_OPTIONS, **options}
-    raw = spark.read.options(**opts).csv(path)
-    missing = [f for f in fields if f not in raw.columns]
-    if missing:
-        raise ValueError(f"CSV input at {path} lacks columns {missing}")
-    extra = [key_col] if key_col is not None and key_col in raw.columns else []
-    return raw.select(*[F.col(c).cast("long") for c in extra], *[F.col(f).cast("string") for f in fields])
+    headers = _headers(spark, path)
+    parts = []
+    for names, files in sorted(headers.items()):
+        if missing := [f for f in fields if f not in names]:
+            raise ValueError(f"CSV input at {files[0]} lacks columns {missing}")
+        # Positions stand for the names, which may repeat or differ in case only.
+        schema = ", ".join(f"c{k} string" for k in range(len(names)))
+        raw = spark.read.options(**opts).schema(schema).csv(files)
+        key = [] if key_col is None or not any(key_col in h for h in headers) else [key_col]
+        columns = [(F.col(f"c{names.index(c)}") if c in names else F.lit(None)).cast("long").alias(c) for c in key]
+        source = [] if file_col is None else [F.col("_metadata.file_path").alias(file_col)]
+        parts.append(raw.select(*columns, *[F.col(f"c{names.index(f)}").alias(f) for f in fields], *source))
+    if not parts:
+        raise FileNotFoundError(f"no payment CSV input at {path}")
+    return reduce(DataFrame.unionByName, parts)
 
 
 def _clock_text(ts) -> F.Column:

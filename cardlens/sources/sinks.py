@@ -7,13 +7,16 @@ nested tables flattened (``flat_with_country``) or as Parquet.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 CSV = "csv"
 ORC = "orc"
 PARQUET = "parquet"
-# How a null is spelled in CSV output, so that it differs from the empty string.
+# How a null is spelled in CSV output, so that it differs from the empty string. Texts that
+# begin with a backslash get one more, so that none of them reads back as null.
 CSV_NULL = "\\N"
+_ESCAPE = "\\"
 
 CSV_WRITE_OPTIONS = {
     "header": "true",
@@ -34,12 +37,20 @@ CSV_READ_OPTIONS = {
 }
 
 
+def _texts(frame: DataFrame, change) -> DataFrame:
+    """``frame`` with ``change`` made to the text columns that begin with a backslash."""
+    text = {f.name for f in frame.schema.fields if isinstance(f.dataType, StringType)}
+    changed = lambda c: F.when(F.col(c).startswith(_ESCAPE), change(F.col(c))).otherwise(F.col(c)).alias(c)
+    return frame.select(*[changed(c) if c in text else F.col(c) for c in frame.columns])
+
+
 def write_report(report: DataFrame, path: str, fmt: str, single_file: bool = False) -> None:
     """Write ``report`` to the folder ``path`` in ``fmt``, replacing what it held.
 
     ``single_file=True`` funnels the output through one task (``repartition(1)``
     keeps the upstream work parallel); leave it off for large reports.
     """
+    report = _texts(report, lambda c: F.concat(F.lit(_ESCAPE), c)) if fmt == CSV else report
     frame = report.repartition(1) if single_file else report
     writer = frame.write.mode("overwrite")
     if fmt == CSV:
@@ -56,6 +67,6 @@ def read_report(spark: SparkSession, path: str, fmt: str, schema: StructType | N
     """Read a report folder written by :func:`write_report` back with its types."""
     if fmt == CSV:
         reader = spark.read.options(**CSV_READ_OPTIONS)
-        return (reader.schema(schema) if schema is not None else reader).csv(path)
+        return _texts((reader.schema(schema) if schema is not None else reader).csv(path), lambda c: F.substr(c, F.lit(2)))
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.format(fmt).load(path)

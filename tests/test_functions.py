@@ -27,6 +27,12 @@ def one(spark, expr, value, dtype="string"):
         ("1/1/24 24:00", dt.date(2024, 1, 2)),
         ("13/1/24 0:00", dt.date(2025, 1, 1)),
         ("2024-02-04T19:08:00", None),
+        ("1/2/25 0000007:00", dt.date(2025, 1, 2)),
+        ("1/2/25 0:1440000", dt.date(2027, 9, 29)),
+        ("2/29/2000 0:00", dt.date(2000, 2, 29)),
+        ("2/29/1900 0:00", dt.date(1900, 3, 1)),
+        ("0/0/2024 0:00", dt.date(2023, 11, 30)),
+        ("1/1/99999999999999999999 0:00", None),
         (None, None),
     ],
 )
@@ -45,7 +51,7 @@ def test_parse_decimal(spark, text, expected):
 
 @pytest.mark.parametrize(
     "text, expected",
-    [("12", 12), ("+3", 3), ("-4", -4), ("12.5", None), (" 7", None), ("99999999999999999999", None), (None, None)],
+    [("12", 12), ("+3", 3), ("-4", -4), ("12.5", None), ("12\n", None), (" 7", None), ("99999999999999999999", None), (None, None)],
 )
 def test_parse_integer(spark, text, expected):
     assert one(spark, parse_integer, text) == expected

@@ -63,3 +63,29 @@ def test_message_ids_are_unique_and_positive(spark, data_root):
     assert ids.select("id").distinct().count() == n
     assert ids.where(F.col("id") <= 0).count() == 0
     assert n == tables.payment_messages(spark, f"{data_root}/sf0.001").select("topic", "part_no", "msg_offset").distinct().count()
+
+
+def test_payloads_are_read_strictly(spark):
+    from pyspark.sql import functions as F
+
+    from cardlens.functions.payloads import decode_record, is_json_object
+
+    def decoded(text):
+        return spark.createDataFrame([(text,)], "v string").select(decode_record(F.col("v")).alias("r"), is_json_object(F.col("v")).alias("ok")).first()
+
+    for text in ['{"price":1} trailing', '{"price":1}{"price":2}', '{"price":1},{"price":2}', '{"price":1}]', '{"price":1', "[]", "", None]:
+        row = decoded(text)
+        assert row["ok"] is False and row["r"] is None, text
+    wrong = '{"name":12,"city":true,"transactionDate":5,"lastLogin":"2025-01-02T03:04:05","latitude":"NaN","price":"7","longitude":2,"ccc":1.5,"x":1} \n'
+    row = decoded(wrong)["r"].asDict()
+    assert {k: v for k, v in row.items() if v is not None} == {"longitude": 2.0}
+    assert decoded('{"lastLogin":"2025-01-02T03:04:05+01:00"}')["r"]["lastLogin"] is not None
+
+
+def test_messages_can_be_keyed_by_a_column(spark):
+    from cardlens.plans.publish import result_messages
+
+    cities = spark.createDataFrame([(" Rome ", 2), (None, 1), ("", 3)], "city string, count long")
+    names = spark.createDataFrame([("Ana", 7)], "name string, ccc long")
+    found = result_messages({"a": cities, "b": names}, {"b": "people"}, key_columns={"a": "city"})
+    assert {tuple(r) for r in found.collect()} == {("a", " Rome ", "[ Rome ,2]"), ("a", None, "[null,1]"), ("a", "", "[,3]"), ("people", "1", "[Ana,7]")}

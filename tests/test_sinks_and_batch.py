@@ -48,7 +48,8 @@ def test_batch_job_drop_mode_writes_reports_and_quarantine(spark, scratch):
     assert summary["transactions_per_city"] == ("csv", 4)
     assert summary["high_value_clients"] == ("orc", 3)
     assert summary["with_country"] == ("parquet", 7)
-    assert spark.read.parquet(f"{out}/quarantine_bad_rows").count() == 1
+    (rejected,) = spark.read.parquet(f"{out}/quarantine_bad_rows").collect()
+    assert rejected["field"] == "Transaction_date" and rejected["source_file"].endswith(".csv")
     countries = {r["country"]: int(r["transactionsCount"]) for r in read_report(spark, f"{out}/transactions_per_country", CSV).collect()}
     assert countries == {"Kingdom": 5, "N/A": 2}
     for name, (fmt, rows) in summary.items():
@@ -72,3 +73,29 @@ def test_batch_job_recent_days_switches_to_true_window(spark, scratch):
 def test_batch_job_requires_existing_input(spark, scratch):
     with pytest.raises(FileNotFoundError):
         batch_reports(spark, f"{scratch}/missing", f"{scratch}/out", shapes(spark))
+
+
+def test_csv_columns_are_bound_by_each_files_own_header(spark, scratch):
+    import csv
+
+    from cardlens.schema import CSV_FIELDS
+    from cardlens.sources.csv import csv_scan
+
+    line = {name: f"{name} text" for name in CSV_FIELDS}
+    layouts = {"a": CSV_FIELDS, "b": CSV_FIELDS[::-1], "c": ["Extra, column", *CSV_FIELDS], "d": CSV_FIELDS}
+    os.makedirs(f"{scratch}/in")
+    for name, fields in layouts.items():
+        with open(f"{scratch}/in/{name}.csv", "w", newline="") as file:
+            writer = csv.DictWriter(file, fields, restval="x")
+            writer.writeheader()
+            if name != "d":
+                writer.writerow(line)
+    got = csv_scan(spark, f"{scratch}/in", file_col="source_file")
+    assert [r.asDict() for r in got.drop("source_file").collect()] == [line] * 3
+    assert {r["source_file"].rpartition("/")[2] for r in got.collect()} == {"a.csv", "b.csv", "c.csv"}
+
+
+def test_texts_that_look_like_the_null_mark_survive_csv(spark, scratch):
+    df = spark.createDataFrame([("\\N", 1), ("\\\\N", 2), ("\\", 3), (None, 4), ("", 5), ("a\\N", 6)], "name string, id long")
+    write_report(df, f"{scratch}/out", CSV)
+    assert {r["id"]: r["name"] for r in read_report(spark, f"{scratch}/out", CSV, df.schema).collect()} == {r["id"]: r["name"] for r in df.collect()}
