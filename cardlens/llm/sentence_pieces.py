@@ -17,6 +17,7 @@ from collections.abc import Iterable
 from functools import lru_cache
 
 import ahocorasick
+import numpy as np
 from pyspark.sql import DataFrame
 from sentencepiece import sentencepiece_model_pb2
 
@@ -84,7 +85,7 @@ class Vocabulary:
         first = (left, right)
         while right is not None and left and self.merge(left + right) != [left, right]:
             right = self.shorter[right]
-        if len(self.fitting) >= 1_000_000:
+        if len(self.fitting) >= 300_000:
             self.fitting.clear()
         self.fitting[first] = right
         return right
@@ -142,15 +143,15 @@ def chunks(text: str) -> list[str]:
 class Encoder:
     """Encodes whole texts and remembers up to ``remembered`` short chunks."""
 
-    def __init__(self, vocabulary: Vocabulary, remembered: int = 500_000):
+    def __init__(self, vocabulary: Vocabulary, remembered: int = 300_000):
         self.vocabulary, self.remembered = vocabulary, remembered
         self.known: dict[str, str] = {}
         self.surfaces = {str(k): surface for k, surface in vocabulary.surfaces.items()}
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         """The ids of the text, without begin or end ids."""
         ids = self.encode_to_text(text)
-        return list(map(int, ids.split(","))) if ids else []
+        return np.fromstring(ids, np.int32, sep=",") if ids else np.empty(0, np.int32)
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text that ``ids`` stand for."""

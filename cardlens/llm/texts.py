@@ -36,14 +36,19 @@ def each(function: Callable[[str], tuple]) -> Callable[[list[str]], list[tuple]]
 
 
 def sample_rows(frame: DataFrame, key: str, rows: int, seed: int = 1) -> DataFrame:
-    """At most ``rows`` rows, the same ones on every run, spread evenly over the keys."""
-    return frame.orderBy(F.xxhash64(F.col(key), F.lit(seed)), F.col(key)).limit(rows)
+    """At most ``rows`` rows, the same ones on every run, spread evenly over the keys.
+
+    Only about as many rows leave the tasks, however many tasks there are.
+    """
+    share = 1.2 * rows / max(1, frame.count())
+    place = F.pmod(F.xxhash64(F.col(key), F.lit(seed)), F.lit(1 << 31)) / (1 << 31)
+    return frame.where(place <= share).orderBy(place, F.col(key)).limit(rows)
 
 
 def passages(docs: DataFrame, rows: int = 300, chars: int = 2000, id_col: str = "doc_id", text_col: str = "text") -> list[str]:
     """Beginnings of a bounded sample of documents, as examples of ordinary text for training."""
-    pieces = docs.where(F.length(text_col) > 0).select(F.col(id_col).alias("id"), F.substring(text_col, 1, chars).alias("text"))
-    return [r["text"] for r in sample_rows(pieces, "id", rows).select("text").collect()]
+    pieces = docs.select(F.col(id_col).alias("id"), F.substring(text_col, 1, chars).alias("text"))
+    return [r["text"] for r in sample_rows(pieces, "id", rows).select("text").collect() if r["text"]]
 
 
 def settled(frame: DataFrame) -> DataFrame:

@@ -98,7 +98,7 @@ def read_archive(archive: bytes) -> Iterator[tuple]:
 def train_dictionary(pages: DataFrame, html: str = "html", key: str = "page_id", rows: int = 1000, size: int = 32_768) -> bytes:
     """A compression dictionary from at most ``rows`` pages' first and last parts; empty if there is too little to learn from."""
     ends = F.concat(F.substring(html, 1, 2000), F.substring(html, -500, 500))
-    samples = [r[0].encode("utf-8") for r in sample_rows(pages.where(F.length(html) > 0).select(key, ends.alias("ends")), key, rows).select("ends").collect()]
+    samples = [r["ends"].encode("utf-8") for r in sample_rows(pages.select(key, ends.alias("ends")), key, rows).collect() if r["ends"]]
     if len(samples) < 20:
         return b""
     try:

@@ -24,7 +24,7 @@ def test_ids_and_text_equal_the_library(library):
     own = sentence_pieces.Encoder(sentence_pieces.Vocabulary(piece_model()), remembered=500)
     for text in texts():
         ids = library.encode(text)
-        assert own.encode(text) == ids, text
+        assert own.encode(text).tolist() == ids, text
         assert own.decode(ids) == library.decode(ids), text
 
 
