@@ -122,7 +122,7 @@ def labelled_windows(passages: list[str], count: int, seed: int = 3) -> list[tup
             [hexes, f'token = "{hexes}"', f"password={hexes}", f"AKIA{name().upper()}{digits(3)}{name().upper()}", digits(rng.randint(1, 8)),
              f"version {digits(1)}.{digits(1)}.", f"20{digits(2)}-{digits(2)}-{digits(2)}", f"${digits(2)},{digits(3)}.00", f"{digits(2)}:{digits(2)}",
              f"@{name()}", f"no. {digits(5)}/{digits(2)}", digits(rng.randint(20, 30))]
-        )
+        )
 
     made, windows = {"email": email, "ip": ip, "card": card, "phone": phone}, []
     for _ in range(count):
