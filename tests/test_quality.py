@@ -25,7 +25,7 @@ def test_category_rule_suggestions(spark):
     assert rows(quality.category_rule_suggestions(tx)) == sorted(
         [("Shopping Mall", 2, 4.0, "Shoping Mall", "Hogar"), ("RENT", 1, 2.0, "rent", "Hogar"), ("life insurance", 1, 2.0, None, None),
          ("", 1, 2.0, None, None), ("car insurace", 1, 2.0, "car insurance", "Seguros")], key=str
-    )
+    )
 
 
 def test_spend_per_country_month(spark):
@@ -43,7 +43,7 @@ def test_impossible_travel(spark):
     at = lambda hour: dt.datetime(2025, 1, 1, hour)
     # Made-up payments: London, Paris an hour later, New York two hours later, and the same instant elsewhere.
     payments = [("t", 0, 1, " Ana ", 1, at(9), 51.5, -0.12), ("t", 0, 2, "Ana", 1, at(10), 48.85, 2.35), ("t", 0, 0, "Ana", 1, at(12), 40.7, -74.0),
-                ("t", 1, 0, "Ana", 1, at(12), 40.7, -74.1), ("t", 1, 1, "Ana", 2, at(12), 0.0, 0.0), ("t", 1, 2, "Ana", 1, at(11), 95.0, 0.0), ("t", 1, 3, None, 1, at(11), 5.0, 0.0)]
+                ("t", 1, 0, "Ana", 1, at(12), 40.7, -74.1), ("t", 1, 1, "Ana", 2, at(12), 0.0, 0.0), ("t", 1, 2, "Ana", 1, at(11), 95.0, 0.0), ("t", 1, 3, None, 1, at(11), 5.0, 0.0)]
     frame = spark.createDataFrame(payments, "topic string, part_no int, msg_offset long, name string, ccc int, transactionDate timestamp, latitude double, longitude double")
     found = {(r["part_no"], r["msg_offset"]): (r["previous_date"], r["distance_km"]) for r in travel.impossible_travel(frame).collect()}
     assert found == {(0, 0): (at(10), pytest.approx(5834, abs=15)), (1, 0): (at(12), pytest.approx(8.4, abs=0.2))}
