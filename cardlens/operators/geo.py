@@ -1,16 +1,17 @@
 """Country of a coordinate from a table of boundary polygons.
 
-A point (longitude, latitude) lies in a polygon when a ray cast from it crosses
-the polygon's rings an odd number of times (even-odd rule over all rings, so
-holes work). Only edges whose latitude span contains the point can be crossed,
-so the boundary table is turned into a small index: for every latitude band of
-``band_deg`` degrees, each polygon's edges that reach into that band. The index
-depends only on the boundary table, not on the payments, so it is broadcast
-(after a size check) and each distinct coordinate is resolved map-side with one
-hash lookup on its band and a short loop over the band's edges.
+A point (longitude, latitude) lies in a polygon when a ray cast from it towards
+growing longitude crosses the polygon's rings an odd number of times (even-odd rule
+over all rings, so holes work). The boundary table is turned into an index of cells,
+``band_deg`` degrees of latitude by ``CELL_DEG`` of longitude. A cell lists the polygons
+that reach into it, each with the edges that a ray from inside the cell can cross. A
+distinct coordinate meets its one cell and is tested against that cell's edges only.
+
+The index depends on the boundary table alone. It is broadcast when a count of its
+edges shows that it is small; otherwise both sides are shuffled on the cell.
 
 Coordinates are resolved once each; the result is a reusable lookup table
-(:func:`country_lookup`) that :func:`with_country` joins back to the payments.
+(:func:`counted_lookup`) that :func:`attach_country` joins back to the payments.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,8 +21,9 @@ from cardlens.operators.joins import key_counts, split_left_join
 from cardlens.schema import NO_COUNTRY
 
 BAND_DEG = 1.0
-# Broadcast the edge index only below this many edges (about 40 bytes each).
-MAX_BROADCAST_EDGES = 5_000_000
+CELL_DEG = 10.0
+EDGE_BYTES = 32
+MAX_BROADCAST_BYTES = 64 * 2**20
 
 
 def boundary_edges(shapes: DataFrame) -> DataFrame:
@@ -44,25 +46,20 @@ def boundary_edges(shapes: DataFrame) -> DataFrame:
     )
 
 
-def band_index(shapes: DataFrame, band_deg: float = BAND_DEG) -> DataFrame:
-    """One row per latitude band: the polygons reaching into it, each with its
-    country, longitude range and the edges that cross into the band."""
+def cell_edges(shapes: DataFrame, band_deg: float = BAND_DEG) -> DataFrame:
+    """One row per cell and edge that a ray from inside the cell can cross.
+
+    An edge is listed in the latitude bands that it spans, from the western end of its
+    polygon up to its own eastern end.
+    """
     edges = boundary_edges(shapes)
-    crossing = edges.where(F.col("y1") != F.col("y2"))
-    lo = F.floor(F.least("y1", "y2") / band_deg)
-    hi = F.floor(F.greatest("y1", "y2") / band_deg)
-    banded = crossing.withColumn("band", F.explode(F.sequence(lo, hi)))
     extent = edges.groupBy("polygon_id").agg(
         F.min(F.least("x1", "x2")).alias("min_lon"), F.max(F.greatest("x1", "x2")).alias("max_lon")
     )
-    per_polygon = (
-        banded.groupBy("band", "polygon_id", "country")
-        .agg(F.collect_list(F.struct("x1", "y1", "x2", "y2")).alias("edges"))
-        .join(extent, "polygon_id")
-    )
-    return per_polygon.groupBy("band").agg(
-        F.collect_list(F.struct("country", "min_lon", "max_lon", "edges")).alias("polygons")
-    )
+    bands = F.sequence(F.floor(F.least("y1", "y2") / band_deg), F.floor(F.greatest("y1", "y2") / band_deg))
+    cells = F.sequence(F.floor(F.col("min_lon") / CELL_DEG), F.floor(F.greatest("x1", "x2") / CELL_DEG))
+    crossing = edges.where(F.col("y1") != F.col("y2")).join(extent, "polygon_id")
+    return crossing.withColumn("band", F.explode(bands)).withColumn("cell", F.explode(cells))
 
 
 def _crossings(edges: Column, lon: Column, lat: Column) -> Column:
@@ -81,15 +78,16 @@ def _in_range(lat: Column, lon: Column) -> Column:
 
 
 def country_index(shapes: DataFrame, band_deg: float = BAND_DEG) -> DataFrame:
-    """The band index of :func:`band_index`, marked for broadcast when its size allows.
-
-    The edge count is checked first; past ``MAX_BROADCAST_EDGES`` the index is
-    joined with a shuffle instead. Build it once per job and reuse it.
-    """
-    index = band_index(shapes, band_deg)
-    if boundary_edges(shapes).count() <= MAX_BROADCAST_EDGES:
-        index = F.broadcast(index)
-    return index
+    """One row per cell with its polygons, marked for broadcast if its edges take up to
+    ``MAX_BROADCAST_BYTES``. Build it once per job and reuse it."""
+    edges = cell_edges(shapes, band_deg)
+    index = (
+        edges.groupBy("band", "cell", "polygon_id", "country", "min_lon", "max_lon")
+        .agg(F.collect_list(F.struct("x1", "y1", "x2", "y2")).alias("edges"))
+        .groupBy("band", "cell")
+        .agg(F.collect_list(F.struct("country", "min_lon", "max_lon", "edges")).alias("polygons"))
+    )
+    return F.broadcast(index) if edges.count() * EDGE_BYTES <= MAX_BROADCAST_BYTES else index
 
 
 def point_country(polygons: Column, lon: Column, lat: Column) -> Column:
@@ -103,14 +101,14 @@ def point_country(polygons: Column, lon: Column, lat: Column) -> Column:
 def resolve_points(points: DataFrame, index: DataFrame, band_deg: float = BAND_DEG) -> DataFrame:
     """Add ``country`` to a table of distinct points (``latitude``, ``longitude``).
 
-    ``index`` comes from :func:`country_index`. Each point meets the one index row
-    of its band (a map-side join when the index is broadcast) and is tested
-    against that band's polygons only. Out-of-range points get ``N/A``. Extra
-    columns of ``points`` are kept.
+    ``index`` comes from :func:`country_index` with the same ``band_deg``. Out-of-range
+    points get ``N/A``. Extra columns of ``points`` are kept.
     """
     lat, lon = F.col("latitude"), F.col("longitude")
-    keyed = points.withColumn("_band", F.when(_in_range(lat, lon), F.floor(lat / band_deg)))
-    joined = keyed.join(index, keyed["_band"] == index["band"], "left")
+    keyed = points.withColumn("_band", F.when(_in_range(lat, lon), F.floor(lat / band_deg))).withColumn(
+        "_cell", F.floor(lon / CELL_DEG)
+    )
+    joined = keyed.join(index, (keyed["_band"] == index["band"]) & (keyed["_cell"] == index["cell"]), "left")
     others = [c for c in points.columns if c not in ("latitude", "longitude")]
     return joined.select("latitude", "longitude", *others, point_country(F.col("polygons"), lon, lat).alias("country"))
 
@@ -126,6 +124,11 @@ def country_lookup(tx: DataFrame, shapes: DataFrame, band_deg: float = BAND_DEG)
     return resolve_points(_coordinates(tx).distinct(), country_index(shapes, band_deg), band_deg)
 
 
+def counted_lookup(tx: DataFrame, index: DataFrame, band_deg: float = BAND_DEG) -> DataFrame:
+    """The lookup table with ``_rows``, the payments at each coordinate."""
+    return resolve_points(key_counts(_coordinates(tx), ["latitude", "longitude"]), index, band_deg)
+
+
 def attach_country(tx: DataFrame, lookup: DataFrame) -> DataFrame:
     """Set ``geolocation.country`` from a per-coordinate lookup carrying fact counts.
 
@@ -145,15 +148,18 @@ def with_country(
 ) -> DataFrame:
     """Every transaction once, with ``geolocation.country`` set from the boundary table.
 
-    Distinct coordinates are counted (partial aggregation absorbs hot points such as
-    0,0), resolved once each, and joined back with a skew-aware split join. Pass a
-    prebuilt ``index`` (:func:`country_index`) to reuse it across calls.
+    Pass a prebuilt ``index`` (:func:`country_index`) to reuse it across calls. The join
+    reads ``tx`` and its lookup several times: over a source that is costly to read, store
+    :func:`counted_lookup` first and call :func:`attach_country`.
     """
     if index is None:
         index = country_index(shapes, band_deg)
-    counts = key_counts(_coordinates(tx), ["latitude", "longitude"])
-    lookup = resolve_points(counts, index, band_deg)
-    return attach_country(tx, lookup)
+    return attach_country(tx, counted_lookup(tx, index, band_deg))
+
+
+def without_country(enriched: DataFrame) -> DataFrame:
+    """The transactions as they were before their countries were looked up."""
+    return enriched.withColumn("geolocation", F.col("geolocation").withField("country", F.lit("")))
 
 
 def shape_profile(shapes: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ Invalid input fails the job by default (``on_error="fail"``). With
 quarantine functions, so every input line lands in exactly one of the two.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,10 +43,13 @@ def row_ids(df: DataFrame, id_col: str | None = None) -> Column:
     """Id column: the source's key column when it has one, else a unique positive number.
 
     The fallback is ``monotonically_increasing_id() + 1``: unique across the
-    whole DataFrame without a shuffle or a single-task numbering pass.
+    whole DataFrame without a shuffle or a single-task numbering pass. A streaming
+    frame has no such numbers and needs a key column.
     """
     if id_col is not None:
         return F.col(id_col).cast("long")
+    if df.isStreaming:
+        raise ValueError("rows of a streaming frame take their ids from a key column; pass id_col")
     return F.monotonically_increasing_id() + F.lit(1)
 
 
@@ -55,15 +60,16 @@ def _first_failure(checks: list[tuple[str, Column]]) -> Column:
     return expr
 
 
-def classify_csv_lines(raw: DataFrame, id_col: str | None = "line_id") -> DataFrame:
+def classify_csv_lines(raw: DataFrame, id_col: str | None = "line_id", keep: Sequence[str] = ()) -> DataFrame:
     """Typed fields of every raw CSV line plus ``reject_field``: the first field that
-    does not convert, or null for a valid line. One pass; nothing is dropped."""
+    does not convert, or null for a valid line. One pass; nothing is dropped. The columns
+    ``keep`` are carried along, and so is ``source_file`` where there is one."""
     ccc = parse_integer(F.col("Account_Created"))
     date = parse_payment_date(F.col("Transaction_date"))
     amount = parse_decimal(F.col("Price"))
     lat = parse_decimal(F.col("Latitude"))
     lon = parse_decimal(F.col("Longitude"))
-    extra = [F.col("source_file")] if "source_file" in raw.columns else []
+    extra = [F.col(c) for c in ("source_file", *keep) if c in raw.columns]
     typed = raw.select(
         row_ids(raw, id_col if id_col in raw.columns else None).alias("_id"),
         *extra,
@@ -116,7 +122,7 @@ def keep_valid(df: DataFrame, reason: Column) -> DataFrame:
     """Rows of ``df`` whose ``reason`` is null.
 
     Written as a zero-or-one-row ``inline`` rather than a filter: a filter would be
-    pushed below an input repartition (see ``cardlens.sources.tables.spread``) and
+    pushed below an input repartition (see ``cardlens.sources.tables.INPUT_PARTITIONS``) and
     run the parsing in the narrow scan; the generator keeps it where it is.
     """
     row = F.struct(*[F.col(c) for c in df.columns])
@@ -207,24 +213,12 @@ def classify_records(records: DataFrame) -> DataFrame:
     return records.withColumn("reject_reason", reason)
 
 
-# Bits kept for the offset when a streaming record's id packs partition and offset.
-_OFFSET_BITS = 40
-
-
-def _record_ids(records: DataFrame, id_col: str | None) -> Column:
-    """Unique ids for records: the key column, a generated id, or for a streaming
-    frame (where generated ids are not allowed) partition and offset packed together."""
-    if id_col is not None or not records.isStreaming:
-        return row_ids(records, id_col)
-    return F.shiftleft(F.col("part_no").cast("long"), _OFFSET_BITS) + F.col("msg_offset") + F.lit(1)
-
-
 def _record_facts(classified: DataFrame, id_col: str | None = None, extra: list[str] | None = None) -> DataFrame:
     description = trim_control(F.col("description"))
     return classified.select(
         *[F.col(c) for c in extra or []],
         F.struct(
-            _record_ids(classified, id_col).alias("id"),
+            row_ids(classified, id_col).alias("id"),
             trim_control(F.col("name")).alias("name"),
             F.col("ccc").cast("long").alias("ccc"),
         ).alias("client"),

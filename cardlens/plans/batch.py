@@ -1,10 +1,9 @@
 """The batch job: one folder of payment CSV files in, eight report folders out.
 
-The input is read and validated once; the validated lines are checkpointed to
-shared storage (cutting lineage, so a lost executor recomputes from there and
-not from the CSV files), and the country lookup is checkpointed the same way
-because two reports read it. Each report is written once, and its row count is
-observed during that write instead of by a second pass.
+The input is read and validated once, and its typed lines are stored under the shared
+work folder. The enriched table is written first; the other reports read their own
+columns of it. Each report is written once, and its row count is observed during that
+write instead of by a second pass.
 """
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -12,12 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 from pyspark.errors import AnalysisException
 
-from cardlens.operators.geo import country_index, with_country
+from cardlens.operators.geo import attach_country, counted_lookup, country_index, without_country
 from cardlens.operators.normalize import DROP, FAIL, classify_csv_lines, facts_from_classified, quarantine_from_classified
-from cardlens.plans.registry import REPORTS
-from cardlens.plans.workspace import checkpoint_root
+from cardlens.plans.registry import ENRICHED, REPORTS
+from cardlens.plans.workspace import checkpoint_root, stored
 from cardlens.sources.csv import csv_scan
-from cardlens.sources.sinks import PARQUET, write_report
+from cardlens.sources.sinks import PARQUET, read_report, write_report
 
 SUMMARY_SCHEMA = StructType(
     [StructField("report", StringType()), StructField("format", StringType()), StructField("rows", LongType())]
@@ -52,7 +51,7 @@ def batch_reports(
     except AnalysisException as err:
         raise FileNotFoundError(f"no payment CSV input at {input_path}") from err
 
-    classified = classify_csv_lines(raw, id_col).checkpoint(eager=True)
+    classified = stored(classify_csv_lines(raw, id_col), "lines")
     if on_error == FAIL:
         bad = classified.where(F.col("reject_field").isNotNull()).select("_id", "reject_field").head(1)
         if bad:
@@ -62,14 +61,16 @@ def batch_reports(
     else:
         raise ValueError(f"on_error must be {FAIL!r} or {DROP!r}")
 
-    tx = facts_from_classified(classified, DROP)
-    enriched = with_country(tx, index=country_index(shapes)).checkpoint(eager=True)
+    def write(name: str, fmt: str, frame: DataFrame) -> int:
+        written = Observation(name)
+        write_report(frame.observe(written, F.count(F.lit(1)).alias("rows")), f"{out_dir}/{name}", fmt, single_file=single_file)
+        return int(written.get["rows"])
 
-    summary = []
+    tx = facts_from_classified(classified, DROP)
+    lookup = stored(counted_lookup(tx, country_index(shapes)), "countries")
+    rows = {ENRICHED: write(ENRICHED, PARQUET, attach_country(tx, lookup))}
+    enriched = read_report(spark, f"{out_dir}/{ENRICHED}", PARQUET, tx.schema)
     for report in REPORTS:
-        frame = report.compute(tx, enriched, recent_days)
-        obs = Observation(report.name)
-        observed = frame.observe(obs, F.count(F.lit(1)).alias("rows"))
-        write_report(observed, f"{out_dir}/{report.name}", report.fmt, single_file=single_file)
-        summary.append((report.name, report.fmt, int(obs.get["rows"])))
-    return spark.createDataFrame(summary, SUMMARY_SCHEMA)
+        if report.name != ENRICHED:
+            rows[report.name] = write(report.name, report.fmt, report.compute(without_country(enriched), enriched, recent_days))
+    return spark.createDataFrame([(r.name, r.fmt, rows[r.name]) for r in REPORTS], SUMMARY_SCHEMA)

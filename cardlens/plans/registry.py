@@ -11,15 +11,19 @@ from cardlens.operators import reports
 from cardlens.sources.sinks import CSV, ORC, PARQUET
 
 
+# The report that is the enriched table itself.
+ENRICHED = "with_country"
+
+
 @dataclass(frozen=True)
 class Report:
-    """One report: its name, storage format, whether it reads the country lookup,
+    """One report: its name, the folder of its per-batch stream output, storage format,
     how to compute it, and (for reports that keep only some rows) the row test
     that decides whether it has any rows at all."""
 
     name: str
+    folder: str
     fmt: str
-    needs_country: bool
     compute: Callable[..., DataFrame]
     keeps: Callable[[], Column] | None = None
 
@@ -44,31 +48,31 @@ def _recent_keeps() -> Column:
 
 # In publishing order. ``compute`` takes (transactions, enriched, recent_days).
 REPORTS = [
-    Report("transactions_per_city", CSV, False, lambda tx, en, d: reports.transactions_per_city(tx)),
+    Report("transactions_per_city", "city_report", CSV, lambda tx, en, d: reports.transactions_per_city(tx)),
     Report(
         "high_value_clients",
+        "high_value",
         ORC,
-        False,
         lambda tx, en, d: reports.high_value_clients(tx),
         lambda: F.col("amount") > reports.HIGH_VALUE_THRESHOLD,
     ),
     Report(
         "clients_in_city",
+        "london",
         PARQUET,
-        False,
         lambda tx, en, d: reports.clients_in_city(tx),
         lambda: F.col("geolocation.city") == reports.HOME_CITY,
     ),
     Report(
         "category_transactions",
+        "leisure",
         CSV,
-        False,
         lambda tx, en, d: reports.category_transactions(tx),
         lambda: F.col("category") == LEISURE,
     ),
-    Report("last_30_days_as_written", CSV, False, lambda tx, en, d: _last_30(tx, d), _recent_keeps),
-    Report("with_country", PARQUET, True, lambda tx, en, d: en),
-    Report("transactions_per_country", CSV, True, lambda tx, en, d: reports.transactions_per_country(en)),
-    Report("transactions_per_payment_type", CSV, False, lambda tx, en, d: reports.transactions_per_payment_type(tx)),
+    Report("last_30_days_as_written", "last_30_days", CSV, lambda tx, en, d: _last_30(tx, d), _recent_keeps),
+    Report(ENRICHED, "with_country", PARQUET, lambda tx, en, d: en),
+    Report("transactions_per_country", "country_report", CSV, lambda tx, en, d: reports.transactions_per_country(en)),
+    Report("transactions_per_payment_type", "card_type_report", CSV, lambda tx, en, d: reports.transactions_per_payment_type(tx)),
 ]
 REPORT_NAMES = [r.name for r in REPORTS]

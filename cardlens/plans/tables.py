@@ -20,7 +20,7 @@ from cardlens.operators.normalize import quarantine_csv_lines, quarantine_from_r
 from cardlens.plans.publish import SUBJECT_COLUMNS
 from cardlens.plans.publish import result_messages as publish_rows
 from cardlens.plans.registry import REPORTS
-from cardlens.plans.workspace import checkpoint_root, new_work_dir
+from cardlens.plans.workspace import new_work_dir, stored
 from cardlens.sources import messages as msg
 from cardlens.sources.csv import csv_lines as export_csv_lines
 from cardlens.sources.sinks import CSV, ORC, PARQUET, read_report, write_report
@@ -42,7 +42,10 @@ def shapes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enriched(spark: SparkSession, folder: str) -> DataFrame:
-    return geo.with_country(transactions(spark, folder), shapes(spark, folder))
+    """The transactions with their countries; the lines are read once for the lookup and once for the join."""
+    tx = transactions(spark, folder)
+    lookup = geo.counted_lookup(tx, geo.country_index(shapes(spark, folder)))
+    return geo.attach_country(tx, stored(lookup, "countries"))
 
 
 def geocode_replies(spark: SparkSession, folder: str) -> DataFrame:
@@ -315,7 +318,9 @@ def with_country(spark, folder):
 
 
 def transactions_per_country(spark, folder):
-    return reports.transactions_per_country(enriched(spark, folder))
+    """Payments per country, summed over the coordinate lookup: no payment is joined."""
+    lookup = geo.counted_lookup(transactions(spark, folder), geo.country_index(shapes(spark, folder)))
+    return lookup.groupBy("country").agg(F.sum("_rows").alias("transactionsCount"))
 
 
 def flat_with_country(spark, folder):
@@ -352,7 +357,9 @@ def country_from_replies(spark, folder):
 
 
 def with_country_from_replies(spark, folder):
-    return replies.with_country_from_replies(transactions(spark, folder), geocode_replies(spark, folder))
+    tx = transactions(spark, folder)
+    lookup = replies.reply_lookup(tx, geocode_replies(spark, folder))
+    return replies.attach_reply_country(tx, stored(lookup, "reply-countries"))
 
 
 def distinct_coordinates_to_resolve(spark, folder):
@@ -381,13 +388,11 @@ def serving_city_counts(spark, folder):
 def result_messages(spark, folder, key_columns=None):
     """Every row of the eight reports as a text message to its report's topic.
 
-    The validated transactions and the enriched table are checkpointed (to the
-    shared checkpoint folder) so the eight reports read them instead of parsing
-    the lines eight times.
+    The enriched transactions are stored first, so that the eight reports read their own
+    columns of them instead of parsing the lines eight times.
     """
-    checkpoint_root(spark)
-    tx = transactions(spark, folder).checkpoint(eager=True)
-    en = geo.with_country(tx, shapes(spark, folder)).checkpoint(eager=True)
+    en = stored(enriched(spark, folder), "enriched")
+    tx = geo.without_country(en)
     return publish_rows({r.name: r.compute(tx, en, None) for r in REPORTS}, key_columns=key_columns)
 
 

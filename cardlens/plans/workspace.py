@@ -7,7 +7,7 @@ never under a machine-local temporary folder.
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
@@ -29,3 +29,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder path under the checkpoint root for one run's outputs."""
     return f"{checkpoint_root(spark)}/cardlens-{label}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(frame: DataFrame, label: str) -> DataFrame:
+    """``frame`` written once as Parquet under the checkpoint root and read back.
+
+    What reads it several times then computes nothing anew, reads only the columns it
+    needs, and finds the rows again when executors are lost.
+    """
+    path = new_work_dir(frame.sparkSession, label)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

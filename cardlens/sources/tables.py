@@ -7,7 +7,10 @@ PAYMENT_MESSAGES = "payment_messages"
 GEOCODE_REPLIES = "geocode_replies"
 COUNTRY_SHAPES = "country_shapes"
 
-# Key each growing table is spread on when its scan is narrower than the cluster.
+# Session setting: the partitions over which growing tables are spread when read. Set it only
+# for tables held in a few large row groups, which a few tasks would otherwise parse.
+INPUT_PARTITIONS = "spark.cardlens.inputPartitions"
+# Key each growing table is spread on, so that repeated rows stay together.
 SPREAD_KEYS = {
     CARD_PAYMENTS: ["line_id"],
     PAYMENT_MESSAGES: ["topic", "part_no", "msg_offset"],
@@ -19,21 +22,8 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame, keys: list[str] | None = None, min_partitions: int | None = None) -> DataFrame:
-    """Hash-spread ``df`` over the cluster when its scan has fewer splits than cores.
-
-    A large table arrives in many file splits and is left as it is; a table held in
-    a few large row groups would otherwise be parsed by a few tasks. Spreading on
-    the table's key keeps rows with equal keys together for later deduplication.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, *keys) if keys else df.repartition(target)
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one named table; Spark prunes columns and pushes filters into the scan."""
     df = spark.read.parquet(table_path(folder, name))
-    keys = SPREAD_KEYS.get(name)
-    return spread(df, keys) if keys is not None else df
+    partitions = spark.conf.get(INPUT_PARTITIONS, None)
+    return df.repartition(int(partitions), *SPREAD_KEYS[name]) if partitions and name in SPREAD_KEYS else df

@@ -14,7 +14,9 @@ local disk and checkpoints it incrementally.
 """
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -31,7 +33,7 @@ from cardlens.operators.normalize import (
     facts_with_reasons,
 )
 from cardlens.plans.publish import result_messages, write_messages
-from cardlens.plans.registry import REPORTS
+from cardlens.plans.registry import REPORTS, Report
 from cardlens.sources.sinks import PARQUET, write_report
 from cardlens.streaming import keyed_table
 
@@ -66,6 +68,11 @@ def _start(
         spark.conf.set(SHUFFLE_PARTITIONS, previous)
 
 
+def _stream_id(batch: DataFrame) -> str:
+    """The id of the query that runs this micro-batch; it lasts as long as the query's checkpoint."""
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
 def batch_transactions(batch: DataFrame, on_error: str, quarantine_path: str | None):
     """Transactions of one micro-batch of messages, applying the error policy.
 
@@ -115,7 +122,7 @@ def stream_reports(
 ) -> StreamingQuery:
     """Compute the eight reports on every micro-batch, write them and publish their rows.
 
-    Each report of batch ``N`` goes to ``out_dir/<report>/batch_id=N`` (replaced if
+    Each report of batch ``N`` goes to ``batch_id=N`` in its folder under ``out_dir`` (replaced if
     the batch is replayed); a report empty in that batch gets no folder. All rows
     are published in one write per batch (Kafka, or files under
     ``out_dir/result_messages/batch_id=N``). The 30-day report anchors on the
@@ -134,16 +141,21 @@ def stream_reports(
                 present["last_30_days_as_written"] = 1
             enriched = with_country(tx, index=index).persist()
             held.append(enriched)
-            produced = {}
-            for report in REPORTS:
-                if not present[report.name]:
-                    continue
+
+            def write(report: Report) -> DataFrame | None:
                 frame = report.compute(tx, enriched, recent_days).persist()
                 held.append(frame)
                 if recent_days is not None and report.name == "last_30_days_as_written" and frame.isEmpty():
-                    continue
-                write_report(frame, f"{out_dir}/{report.name}/batch_id={batch_id}", report.fmt)
-                produced[report.name] = frame
+                    return None
+                write_report(frame, f"{out_dir}/{report.folder}/batch_id={batch_id}", report.fmt)
+                return frame
+
+            # Small batches spend their time on starting jobs, so the reports are written side by side.
+            due = [r for r in REPORTS if present[r.name]]
+            with ThreadPoolExecutor(len(REPORTS)) as pool:
+                tasks = [pool.submit(inheritable_thread_target(batch.sparkSession)(write), r) for r in due]
+                written = {r.name: task.result() for r, task in zip(due, tasks)}
+            produced = {name: frame for name, frame in written.items() if frame is not None}
             if publish_format is not None and produced:
                 msgs = result_messages(produced, topics)
                 path = None if publish_format == "kafka" else f"{out_dir}/{MESSAGES}/batch_id={batch_id}"
@@ -177,10 +189,8 @@ def city_totals_upsert(
         changes = valid.groupBy(_city().alias("city")).agg(
             F.count(F.lit(1)).alias("transactionsCount"), F.max("msg_time").alias("last_msg_time")
         )
-        spark = batch.sparkSession
-        keyed_table.upsert(
-            spark, table_path, changes, ["city"], keyed_table.add_counts("city", "transactionsCount", "last_msg_time"), batch_id
-        )
+        merge = keyed_table.add_counts("city", "transactionsCount", "last_msg_time")
+        keyed_table.upsert(table_path, changes, merge, _stream_id(batch), batch_id)
 
     writer = deduplicated(messages).writeStream.foreachBatch(process)
     return _start(writer, checkpoint, available_now, trigger, state_partitions)
@@ -209,7 +219,7 @@ def daily_city_counts(
     )
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        keyed_table.upsert(batch.sparkSession, table_path, batch, ["date", "city"], keyed_table.replace_rows(["date", "city"]), batch_id)
+        keyed_table.upsert(table_path, batch, keyed_table.replace_rows(["date", "city"]), _stream_id(batch), batch_id)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(process)
     return _start(writer, checkpoint, available_now, trigger, state_partitions)

@@ -1,56 +1,57 @@
-"""A keyed table kept up to date from a stream, one immutable version per micro-batch.
+"""A keyed table kept up to date from a stream, one version per micro-batch.
 
-Version ``v=N`` is written by batch ``N`` from the newest version before it and
-the batch's changes. Re-running batch ``N`` after a failure rebuilds the same
-version from the same inputs, so a replay changes nothing. Readers take the
-newest version. Old versions stay for audit and time travel; prune them with
-the storage's retention rules.
+The newest ``SLOTS`` versions lie in numbered folders that are written in turn, so the table
+takes bounded room and a reader has that many micro-batches to finish. A version counts once
+its mark is written, after its rows: an interrupted write leaves the version before it in
+force. The mark names the stream and the batch that it holds, so a replayed batch changes
+nothing, and a stream with a new checkpoint goes on from the rows that it finds.
 """
 
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-VERSION_COL = "v"
+SLOTS = 8
+MARK = "version long, stream string, batch long"
 
 
-def _versions(spark: SparkSession, path: str) -> DataFrame | None:
+def _newest(spark: SparkSession, path: str) -> Row | None:
+    """The mark of the newest complete version, or None if there is none."""
+    reader = spark.read.schema(f"{MARK}, slot int").option("ignoreMissingFiles", "true")
     try:
-        return spark.read.parquet(path)
-    except AnalysisException:
+        return reader.parquet(f"{path}/marks").orderBy(F.desc("version")).first()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
-def current(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
-    """Rows of the newest version (older than ``before`` when given), or None if none exists."""
-    versions = _versions(spark, path)
-    if versions is None:
-        return None
-    if before is not None:
-        versions = versions.where(F.col(VERSION_COL) < before)
-    newest = versions.agg(F.max(VERSION_COL)).scalar()
-    return versions.where(F.col(VERSION_COL) == newest).drop(VERSION_COL)
-
-
-def upsert(
-    spark: SparkSession,
-    path: str,
-    changes: DataFrame,
-    keys: list[str],
-    merge: Callable[[DataFrame, DataFrame], DataFrame],
-    batch_id: int,
-) -> None:
-    """Write version ``batch_id``: the previous version merged with ``changes``.
+def current(spark: SparkSession, path: str) -> DataFrame | None:
+    """Rows of the newest version, or None if the table was never written."""
+    newest = _newest(spark, path)
+    return None if newest is None else spark.read.parquet(f"{path}/rows/{newest['slot']}")
+
+
+def upsert(path: str, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame], stream: str, batch_id: int) -> None:
+    """Write a new version: the newest one merged with the ``changes`` of a stream's batch.
 
     ``merge(previous, changes)`` returns the full new table; ``previous`` is an
     empty frame with the changes' schema when no version exists yet.
     """
-    previous = current(spark, path, before=batch_id)
-    if previous is None:
-        previous = spark.createDataFrame([], changes.schema)
-    merge(previous, changes).write.mode("overwrite").parquet(f"{path}/{VERSION_COL}={batch_id}")
+    spark = changes.sparkSession
+    newest = _newest(spark, path)
+    if newest is None:
+        version, previous = 0, spark.createDataFrame([], changes.schema)
+    elif (newest["stream"], newest["batch"]) == (stream, batch_id):
+        return
+    else:
+        version, previous = newest["version"] + 1, spark.read.parquet(f"{path}/rows/{newest['slot']}")
+    slot = version % SLOTS
+    merge(previous, changes).write.mode("overwrite").parquet(f"{path}/rows/{slot}")
+    mark = spark.createDataFrame([(version, stream, batch_id)], MARK).coalesce(1)
+    mark.write.mode("overwrite").parquet(f"{path}/marks/slot={slot}")
 
 
 def add_counts(key: str, count: str, latest: str | None = None) -> Callable[[DataFrame, DataFrame], DataFrame]:

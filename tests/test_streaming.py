@@ -42,16 +42,16 @@ def test_per_batch_reports_add_up_and_restart_adds_nothing(spark, data_root, scr
     jobs.stream_reports(source(spark, landing), shapes, out, cp, on_error="drop", available_now=True).awaitTermination()
     land(spark, data_root, landing, parts=[2])
     jobs.stream_reports(source(spark, landing), shapes, out, cp, on_error="drop", available_now=True).awaitTermination()
-    batches = sorted(os.listdir(f"{out}/transactions_per_city"))
+    batches = sorted(os.listdir(f"{out}/city_report"))
     jobs.stream_reports(source(spark, landing), shapes, out, cp, on_error="drop", available_now=True).awaitTermination()
-    assert sorted(os.listdir(f"{out}/transactions_per_city")) == batches
+    assert sorted(os.listdir(f"{out}/city_report")) == batches
     assert len([b for b in batches if b.startswith("batch_id=")]) == PARTS
 
-    streamed = read_report(spark, f"{out}/transactions_per_city", CSV).groupBy("city").agg(F.sum(F.col("count").cast("long")).alias("n"))
+    streamed = read_report(spark, f"{out}/city_report", CSV).groupBy("city").agg(F.sum(F.col("count").cast("long")).alias("n"))
     expected = reports.transactions_per_city(all_messages_transactions(spark, data_root))
     assert sorted((r["city"], r["n"]) for r in streamed.collect()) == sorted((r["city"], r["count"]) for r in expected.collect())
 
-    high = spark.read.orc(f"{out}/high_value_clients").select("name", "ccc")
+    high = spark.read.orc(f"{out}/high_value").select("name", "ccc")
     assert sorted(high.collect()) == sorted(reports.high_value_clients(all_messages_transactions(spark, data_root)).collect())
     enriched = spark.read.parquet(f"{out}/with_country")
     assert enriched.count() == all_messages_transactions(spark, data_root).count()
@@ -63,8 +63,8 @@ def test_empty_report_writes_no_folder(spark, data_root, scratch, shapes):
     landing, out, cp = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/cp"
     land(spark, data_root, landing, drop_london_in=1)
     jobs.stream_reports(source(spark, landing), shapes, out, cp, on_error="drop", available_now=True).awaitTermination()
-    city_batches = set(os.listdir(f"{out}/transactions_per_city"))
-    london_batches = set(os.listdir(f"{out}/clients_in_city"))
+    city_batches = set(os.listdir(f"{out}/city_report"))
+    london_batches = set(os.listdir(f"{out}/london"))
     assert "batch_id=1" in city_batches and "batch_id=1" not in london_batches
 
 
@@ -87,16 +87,31 @@ def test_city_totals_upsert_matches_batch_and_replay_changes_nothing(spark, data
     assert final == expected
 
 
-def test_keyed_table_replay_is_idempotent(spark, scratch):
+def test_keyed_table_survives_replays_new_checkpoints_and_broken_writes(spark, scratch):
     # Cities and counts made up for the test.
     path = f"{scratch}/kt"
     merge = keyed_table.add_counts("city", "n")
+    rows = lambda: sorted(tuple(r) for r in keyed_table.current(spark, path).collect())
     b0 = spark.createDataFrame([("A", 1), ("B", 2)], "city string, n long")
     b1 = spark.createDataFrame([("A", 5), ("C", 1)], "city string, n long")
-    keyed_table.upsert(spark, path, b0, ["city"], merge, 0)
-    keyed_table.upsert(spark, path, b1, ["city"], merge, 1)
-    keyed_table.upsert(spark, path, b1, ["city"], merge, 1)
-    assert sorted(tuple(r) for r in keyed_table.current(spark, path).collect()) == [("A", 6), ("B", 2), ("C", 1)]
+    assert keyed_table.current(spark, path) is None
+    keyed_table.upsert(path, b0, merge, "first", 0)
+    keyed_table.upsert(path, b1, merge, "first", 1)
+    keyed_table.upsert(path, b1, merge, "first", 1)
+    assert rows() == [("A", 6), ("B", 2), ("C", 1)]
+    b0.write.parquet(f"{path}/rows/2")  # rows of a version that was never completed
+    assert rows() == [("A", 6), ("B", 2), ("C", 1)]
+    keyed_table.upsert(path, b0, merge, "second", 0)
+    assert rows() == [("A", 7), ("B", 4), ("C", 1)]
+    for batch in range(1, 9):
+        keyed_table.upsert(path, b0, merge, "second", batch)
+    assert rows() == [("A", 15), ("B", 20), ("C", 1)]
+    assert len([d for d in os.listdir(f"{path}/rows") if not d.startswith(".")]) == keyed_table.SLOTS
+    os.rename(f"{path}/marks", f"{path}/old_marks")
+    with open(f"{path}/marks", "w") as file:
+        file.write("not a table")
+    with pytest.raises(Exception):
+        keyed_table.upsert(path, b0, merge, "second", 9)
 
 
 def test_daily_city_counts_keep_state_across_restarts(spark, data_root, scratch):
