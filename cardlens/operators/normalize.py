@@ -96,9 +96,10 @@ def classify_csv_lines(raw: DataFrame, id_col: str | None = "line_id", keep: Seq
     return typed.withColumn("reject_field", failure)
 
 
-def _csv_facts(classified: DataFrame) -> DataFrame:
+def _csv_facts(classified: DataFrame, keep: Sequence[str]) -> DataFrame:
     description = trim_control(F.col("Description"))
     return classified.select(
+        *keep,
         F.struct(
             F.col("_id").alias("id"),
             trim_control(F.col("Name")).alias("name"),
@@ -152,15 +153,15 @@ def normalize_csv(raw: DataFrame, id_col: str | None = "line_id", on_error: str
     return facts_from_classified(classified, on_error)
 
 
-def facts_from_classified(classified: DataFrame, on_error: str = FAIL) -> DataFrame:
-    """Transactions from :func:`classify_csv_lines` output under an error policy."""
+def facts_from_classified(classified: DataFrame, on_error: str = FAIL, keep: Sequence[str] = ()) -> DataFrame:
+    """Transactions from :func:`classify_csv_lines` output under an error policy, with its columns ``keep`` in front."""
     if on_error == FAIL:
         checked = _guard(classified, F.col("reject_field"), F.concat(F.lit("line "), F.col("_id").cast("string")))
     elif on_error == DROP:
         checked = keep_valid(classified, F.col("reject_field"))
     else:
         raise ValueError(f"on_error must be {FAIL!r} or {DROP!r}, got {on_error!r}")
-    return _csv_facts(checked)
+    return _csv_facts(checked, keep)
 
 
 def quarantine_from_classified(classified: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from cardlens.functions.dates import event_date, parse_payment_date
 from cardlens.functions.numbers import parse_decimal, parse_integer
 from cardlens.functions.render import row_text as render_row
 from cardlens.functions.text import trim_control
-from cardlens.operators import approx, geo, quality, replies, reports, travel
+from cardlens.operators import approx, geo, quality, repair, replies, reports, travel
 from cardlens.operators.normalize import DROP, classify_records, facts_from_records
 from cardlens.operators.normalize import normalize_csv as normalize_csv_frame
 from cardlens.operators.normalize import quarantine_csv_lines, quarantine_from_records
@@ -278,6 +278,10 @@ def dedupe_payments(spark, folder):
     return quality.dedupe_payments(payments(spark, folder))
 
 
+def repair_rejected_lines(spark, folder):
+    return repair.repair_rejected_lines(payments(spark, folder))
+
+
 def rejects_per_source_file(spark, folder):
     return quality.rejects_per_source_file(quarantine_bad_rows(spark, folder))
 
