@@ -14,10 +14,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardlens.functions.dates import parse_payment_date
-from cardlens.functions.numbers import parse_decimal, parse_integer
 from cardlens.functions.text import trim_control
-from cardlens.operators.normalize import CSV_CHECK_ORDER, DROP, classify_csv_lines, facts_from_classified, quarantine_from_classified
+from cardlens.operators.normalize import (
+    CSV_CHECK_ORDER,
+    DROP,
+    classify_csv_lines,
+    facts_from_classified,
+    keep_valid,
+    quarantine_from_classified,
+)
 
 GROUPED_NUMBER = r"^[+-]?[0-9]{1,3}(,[0-9]{3})+([.][0-9]+)?\z"
 DECIMAL_COMMA = r"^[^,.]*,[^,.]*\z"
@@ -43,25 +48,26 @@ def _date(text: Column) -> Column:
     )
 
 
-# Per field: what reads it, and how its text is repaired once trimmed.
+# Per field: the typed column that is null where the field fails, and how its text is repaired once trimmed.
 REPAIRS = {
-    "Account_Created": (parse_integer, lambda text: text),
-    "Transaction_date": (parse_payment_date, _date),
-    "Price": (parse_decimal, _price),
-    "Latitude": (parse_decimal, _degrees),
-    "Longitude": (parse_decimal, _degrees),
+    "Account_Created": ("_ccc", lambda text: text),
+    "Transaction_date": ("_date", _date),
+    "Price": ("_amount", _price),
+    "Latitude": ("_lat", _degrees),
+    "Longitude": ("_lon", _degrees),
 }
 
 
 def _repaired(raw: DataFrame, id_col: str) -> DataFrame:
     """The rejected lines of ``raw``, repaired and classified anew, with their original texts in ``_original``."""
-    rejected = classify_csv_lines(raw, id_col).where(F.col("reject_field").isNotNull())
+    lines = classify_csv_lines(raw, id_col)
     texts = {
-        name: F.when(reads(F.col(name)).isNull(), repair(trim_control(F.col(name)))).otherwise(F.col(name))
-        for name, (reads, repair) in REPAIRS.items()
+        name: F.when(F.col(typed).isNull(), repair(trim_control(F.col(name)))).otherwise(F.col(name))
+        for name, (typed, repair) in REPAIRS.items()
     }
-    original = F.struct(*CSV_CHECK_ORDER)
-    return classify_csv_lines(rejected.withColumns({"_original": original, **texts}), "_id", keep=["_original"])
+    repaired = lines.withColumns({"_original": F.struct(*CSV_CHECK_ORDER), **texts})
+    rejected = keep_valid(repaired, F.when(F.col("reject_field").isNull(), F.lit("valid as written")))
+    return classify_csv_lines(rejected, "_id", keep=["_original"])
 
 
 def repair_rejected_lines(raw: DataFrame, id_col: str = "line_id") -> DataFrame:

@@ -8,15 +8,15 @@ Each run adds a numbered folder to three tables under one path and never changes
 * ``files``: the landing files of the run. It is written last and makes the run count, so an
   interrupted run is as if it never was, and its number is used again.
 
-A file in ``files`` is not loaded again. Runs must not overlap.
+A file in ``files`` is not loaded again (see :mod:`cardlens.plans.runs`).
 """
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlens.operators.normalize import DROP, classify_csv_lines, facts_from_classified, quarantine_from_classified
 from cardlens.operators.repair import flat_transactions
+from cardlens.plans.runs import all_runs, next_run
 from cardlens.plans.workspace import stored
 from cardlens.schema import CSV_FIELDS
 
@@ -27,20 +27,6 @@ LINES = (
 )
 
 
-def _runs(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """All runs' rows of one table, none if it was never written."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-
-
-def _next_run(spark: SparkSession, path: str) -> int:
-    return _runs(spark, f"{path}/files", FILES).agg(F.coalesce(F.max("run") + 1, F.lit(0))).first()[0]
-
-
 def line_key(fields: list[str] = CSV_FIELDS) -> F.Column:
     """SHA-256 of a line's fields as JSON: equal for copies only, null being equal to null."""
     return F.unhex(F.sha2(F.to_json(F.struct(*fields)), 256))
@@ -48,7 +34,7 @@ def line_key(fields: list[str] = CSV_FIELDS) -> F.Column:
 
 def transaction_history(spark: SparkSession, path: str) -> DataFrame:
     """The table after the runs so far: one row per payment, under the smallest id of its copies."""
-    lines = _runs(spark, f"{path}/lines", LINES).where(F.col("run") < _next_run(spark, path))
+    lines = all_runs(spark, f"{path}/lines", LINES).where(F.col("run") < next_run(spark, f"{path}/files"))
     smaller = lines.where("known").groupBy("line_key").agg(F.min("id").alias("_smaller"))
     found = lines.where("not known").join(smaller, "line_key", "left")
     return found.withColumn("id", F.least("id", "_smaller")).drop("_smaller", "run", "known")
@@ -61,8 +47,8 @@ def load_new_files(raw: DataFrame, path: str, id_col: str = "line_id") -> None:
     whole. Copies are lines equal in every CSV field, wherever they arrive.
     """
     spark = raw.sparkSession
-    run = _next_run(spark, path)
-    loaded = _runs(spark, f"{path}/files", FILES).select("source_file")
+    run = next_run(spark, f"{path}/files")
+    loaded = all_runs(spark, f"{path}/files", FILES).select("source_file")
     files = stored(raw.select("source_file").distinct().join(loaded, "source_file", "left_anti"), "new-files")
     if files.isEmpty():
         return

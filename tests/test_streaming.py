@@ -9,7 +9,7 @@ from cardlens.operators import reports
 from cardlens.plans import tables
 from cardlens.sources.messages import stream_source
 from cardlens.sources.sinks import CSV, read_report
-from cardlens.streaming import jobs, keyed_table
+from cardlens.streaming import archive, jobs, keyed_table
 
 PARTS = 3
 
@@ -55,6 +55,21 @@ def test_per_batch_reports_add_up_and_restart_adds_nothing(spark, data_root, scr
     assert sorted(high.collect()) == sorted(reports.high_value_clients(all_messages_transactions(spark, data_root)).collect())
     enriched = spark.read.parquet(f"{out}/with_country")
     assert enriched.count() == all_messages_transactions(spark, data_root).count()
+    countries = spark.read.option("header", True).csv(f"{out}/country_report")
+    assert countries.agg(F.sum(F.col("transactionsCount").cast("long"))).first()[0] == enriched.count()
+    london = spark.read.parquet(f"{out}/london").groupBy("name").agg(F.sum("transactionsCount"))
+    assert sorted(london.collect()) == sorted(reports.clients_in_city(all_messages_transactions(spark, data_root)).collect())
+    messages = spark.read.parquet(f"{out}/result_messages").where("topic = 'high_value_clients'")
+    assert sorted(r["value"] for r in messages.collect()) == sorted(f"[{r['name']},{r['ccc']}]" for r in high.collect())
+
+    kept = f"{scratch}/archive"
+    archive.fold_batches(spark, out, cp, kept)
+    archive.fold_batches(spark, out, cp, kept)
+    assert archive.last_archived_batch(spark, kept) == PARTS - 1
+    flat = enriched.select("client.name", "client.ccc", "date", "amount", "description", "category", "creditCardType", "geolocation.*")
+    assert sorted(archive.archived_transactions(spark, kept).collect(), key=str) == sorted(flat.collect(), key=str)
+    counts = {r["report"]: r["n"] for r in archive.archived_counts(spark, kept).groupBy("report").agg(F.sum("transactionsCount").alias("n")).collect()}
+    assert counts["transactions_per_city"] == counts["transactions_per_country"] == enriched.count()
     topics = {r["topic"] for r in spark.read.parquet(f"{out}/result_messages").select("topic").distinct().collect()}
     assert "transactions_per_city" in topics and "with_country" in topics
 
@@ -87,6 +102,23 @@ def test_city_totals_upsert_matches_batch_and_replay_changes_nothing(spark, data
     assert final == expected
 
 
+def test_hourly_counts_cover_closed_windows_only(spark, scratch):
+    import json
+
+    # Made-up payments: two in one hour, one delivered twice, and a much later one that closes their window.
+    base = {"transactionDate": None, "price": 1, "name": "Ana", "ccc": 1, "city": " Rome ", "latitude": 1.0, "longitude": 1.0, "description": "rent"}
+    times = [(0, "2025-01-01T10:05:00Z"), (1, "2025-01-01T10:59:59Z"), (1, "2025-01-01T10:59:59Z"), (2, "2025-01-03T00:00:00Z")]
+    rows = [("t", 0, offset, json.dumps({**base, "transactionDate": at})) for offset, at in times]
+    frame = spark.createDataFrame(rows, "topic string, part_no int, msg_offset long, value string").withColumn("msg_time", F.current_timestamp())
+    frame.coalesce(1).write.parquet(f"{scratch}/landing/part_0")
+    landed = jobs.land_messages(source(spark, f"{scratch}/landing"), f"{scratch}/copy", f"{scratch}/cp0")
+    landed.awaitTermination()
+    assert spark.read.parquet(f"{scratch}/copy").count() == len(rows)
+    jobs.hourly_city_counts(source(spark, f"{scratch}/landing"), f"{scratch}/out", f"{scratch}/cp", available_now=True).awaitTermination()
+    (window,) = spark.read.parquet(f"{scratch}/out").collect()
+    assert (str(window["window_start"]), window["city"], window["transactionsCount"]) == ("2025-01-01 10:00:00", "Rome", 2)
+
+
 def test_keyed_table_survives_replays_new_checkpoints_and_broken_writes(spark, scratch):
     # Cities and counts made up for the test.
     path = f"{scratch}/kt"
