@@ -6,7 +6,7 @@ Each run adds a numbered folder to three tables under one path and never changes
   earlier run already holds adds only its key and id (``known``), and only where that id is smaller;
 * ``rejected``: lines that do not convert, with the field that fails;
 * ``files``: the landing files of the run. It is written last and makes the run count, so an
-  interrupted run is as if it never was, and its number is used again.
+  interrupted run is as if it never was.
 
 A file in ``files`` is not loaded again (see :mod:`cardlens.plans.runs`).
 """
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cardlens.operators.normalize import DROP, classify_csv_lines, facts_from_classified, quarantine_from_classified
 from cardlens.operators.repair import flat_transactions
-from cardlens.plans.runs import all_runs, next_run
+from cardlens.plans.runs import all_runs, complete_runs, next_run
 from cardlens.plans.workspace import stored
 from cardlens.schema import CSV_FIELDS
 
@@ -34,7 +34,7 @@ def line_key(fields: list[str] = CSV_FIELDS) -> F.Column:
 
 def transaction_history(spark: SparkSession, path: str) -> DataFrame:
     """The table after the runs so far: one row per payment, under the smallest id of its copies."""
-    lines = all_runs(spark, f"{path}/lines", LINES).where(F.col("run") < next_run(spark, f"{path}/files"))
+    lines = complete_runs(spark, f"{path}/lines", LINES, f"{path}/files")
     smaller = lines.where("known").groupBy("line_key").agg(F.min("id").alias("_smaller"))
     found = lines.where("not known").join(smaller, "line_key", "left")
     return found.withColumn("id", F.least("id", "_smaller")).drop("_smaller", "run", "known")
@@ -47,14 +47,14 @@ def load_new_files(raw: DataFrame, path: str, id_col: str = "line_id") -> None:
     whole. Copies are lines equal in every CSV field, wherever they arrive.
     """
     spark = raw.sparkSession
-    run = next_run(spark, f"{path}/files")
+    run = next_run(spark, path)
     loaded = all_runs(spark, f"{path}/files", FILES).select("source_file")
     files = stored(raw.select("source_file").distinct().join(loaded, "source_file", "left_anti"), "new-files")
     if files.isEmpty():
         return
     keyed = raw.join(files, "source_file", "left_semi").withColumn("line_key", line_key())
     classified = classify_csv_lines(keyed, id_col, keep=["line_key"])
-    quarantine_from_classified(classified).write.mode("overwrite").parquet(f"{path}/rejected/run={run}")
+    quarantine_from_classified(classified).write.parquet(f"{path}/rejected/run={run}")
 
     # Copies share all fields, so the first of each by id stands for them.
     valid = facts_from_classified(classified, DROP, keep=["line_key"])
@@ -66,5 +66,5 @@ def load_new_files(raw: DataFrame, path: str, id_col: str = "line_id") -> None:
     matched = first.join(held, "line_key", "left").where("_held is null or id < _held").withColumn("known", F.col("_held").isNotNull())
     details = [c for c in first.columns if c not in ("line_key", "id")]
     added = matched.select("line_key", "id", *[F.when(~F.col("known"), F.col(c)).alias(c) for c in details], "known")
-    added.write.mode("overwrite").partitionBy("known").parquet(f"{path}/lines/run={run}")
-    files.coalesce(1).write.mode("overwrite").parquet(f"{path}/files/run={run}")
+    added.write.partitionBy("known").parquet(f"{path}/lines/run={run}")
+    files.coalesce(1).write.parquet(f"{path}/files/run={run}")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlens.functions.render import row_text
+from cardlens.sources.versions import next_version
 
 DEFAULT_KEY = "1"
 # What each report's rows are about; as message keys these spread a topic over its
@@ -52,8 +53,9 @@ def result_messages(
 
 
 def write_messages(messages: DataFrame, fmt: str = "kafka", path: str | None = None, options: dict | None = None) -> None:
-    """Write result messages in one job: to Kafka, or to files partitioned by topic."""
+    """Write result messages in one job: to Kafka, or to files partitioned by topic, in a new version of ``path``."""
     if fmt == "kafka":
         messages.write.format("kafka").options(**(options or {})).save()
     else:
-        messages.write.mode("overwrite").partitionBy("topic").format(fmt).options(**(options or {})).save(path)
+        target = next_version(messages.sparkSession, path)
+        messages.write.partitionBy("topic").format(fmt).options(**(options or {})).save(target)

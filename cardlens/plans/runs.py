@@ -1,12 +1,13 @@
 """Tables that jobs extend run by run, in folders ``run=0``, ``run=1`` and so on.
 
-A job writes its marks table last, so that a run without a mark is as if it never was, and
-the next run overwrites what it left. Runs of one job must not overlap.
+A job writes its marks table last, so that a run without a mark is as if it never was. Its
+folders stay, and no later run takes its number. Runs of one job must not overlap.
 """
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+from cardlens.sources.versions import next_number
 
 
 def all_runs(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -19,6 +20,11 @@ def all_runs(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def next_run(spark: SparkSession, marks: str) -> int:
-    """The number of the next run, which is also the number of complete ones."""
-    return all_runs(spark, marks, "run int").agg(F.coalesce(F.max("run") + 1, F.lit(0))).first()[0]
+def complete_runs(spark: SparkSession, path: str, schema: str, marks: str) -> DataFrame:
+    """The rows at ``path`` of the runs that have a row in the table ``marks``."""
+    return all_runs(spark, path, schema).join(all_runs(spark, marks, "run int").distinct(), "run", "left_semi")
+
+
+def next_run(spark: SparkSession, path: str) -> int:
+    """A number that no run has used for any of the tables under ``path``."""
+    return next_number(spark, f"{path}/*", "run")

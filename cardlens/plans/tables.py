@@ -405,35 +405,28 @@ def keyed_result_messages(spark, folder):
     return result_messages(spark, folder, SUBJECT_COLUMNS)
 
 
-# --- sinks: write, replace, read back --------------------------------------------------
-
-
-def _write_twice_and_read(spark: SparkSession, report: DataFrame, label: str, fmt: str) -> DataFrame:
-    """Write ``report`` to a fresh work folder twice (the second replaces the first) and
-    read it back with the report's own schema."""
-    path = f"{new_work_dir(spark, label)}/{label}"
-    frame = report.persist()
-    try:
-        write_report(frame, path, fmt)
-        write_report(frame, path, fmt)
-    finally:
-        frame.unpersist()
+# --- sinks: write and read back --------------------------------------------------------
+
+
+def _written(spark: SparkSession, report: DataFrame, label: str, fmt: str) -> DataFrame:
+    """``report`` as it reads back, with its own schema, from a new work folder."""
+    path = new_work_dir(spark, label)
+    write_report(report, path, fmt)
     return read_report(spark, path, fmt, report.schema)
 
 
 def csv_sink(spark, folder):
     """The leisure report written as CSV with a header and read back unchanged."""
-    return _write_twice_and_read(spark, category_transactions(spark, folder), "category_transactions", CSV)
+    return _written(spark, category_transactions(spark, folder), "category_transactions", CSV)
 
 
 def orc_sink(spark, folder):
     """The high-value purchases report written as ORC and read back."""
-    return _write_twice_and_read(spark, high_value_clients(spark, folder), "high_value_clients", ORC)
+    return _written(spark, high_value_clients(spark, folder), "high_value_clients", ORC)
 
 
 def parquet_sink(spark, folder):
     """The nested enriched table and the London report written as Parquet; the
     enriched table read back."""
-    tx = transactions(spark, folder)
-    _write_twice_and_read(spark, reports.clients_in_city(tx), "clients_in_city", PARQUET)
-    return _write_twice_and_read(spark, geo.with_country(tx, shapes(spark, folder)), "with_country", PARQUET)
+    _written(spark, clients_in_city(spark, folder), "clients_in_city", PARQUET)
+    return _written(spark, enriched(spark, folder), "with_country", PARQUET)

@@ -124,10 +124,9 @@ def csv_lines(records: DataFrame) -> DataFrame:
 
 
 def write_csv_lines(lines: DataFrame, path: str) -> None:
-    """Write CSV lines with a header so :func:`csv_scan` reads back the same text."""
+    """Write CSV lines with a header to a new folder so :func:`csv_scan` reads back the same text."""
     (
-        lines.write.mode("overwrite")
-        .option("header", "true")
+        lines.write.option("header", "true")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("quoteAll", "false")

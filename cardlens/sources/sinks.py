@@ -1,4 +1,4 @@
-"""Report sinks: CSV, ORC and Parquet folders that replace earlier output.
+"""Report sinks: CSV, ORC and Parquet folders whose newest version counts (see :mod:`cardlens.sources.versions`).
 
 CSV output keeps leading and trailing white space, writes the empty string as
 ``""`` and null as a distinct marker, so a report reads back exactly (with
@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from cardlens.sources.versions import newest_versions, next_version
+
 CSV = "csv"
 ORC = "orc"
 PARQUET = "parquet"
@@ -45,14 +47,14 @@ def _texts(frame: DataFrame, change) -> DataFrame:
 
 
 def write_report(report: DataFrame, path: str, fmt: str, single_file: bool = False) -> None:
-    """Write ``report`` to the folder ``path`` in ``fmt``, replacing what it held.
+    """Write ``report`` to the folder ``path`` in ``fmt``, in place of the report that it held.
 
     ``single_file=True`` funnels the output through one task (``repartition(1)``
     keeps the upstream work parallel); leave it off for large reports.
     """
     report = _texts(report, lambda c: F.concat(F.lit(_ESCAPE), c)) if fmt == CSV else report
     frame = report.repartition(1) if single_file else report
-    writer = frame.write.mode("overwrite")
+    writer, path = frame.write, next_version(report.sparkSession, path)
     if fmt == CSV:
         writer.options(**CSV_WRITE_OPTIONS).csv(path)
     elif fmt == ORC:
@@ -64,9 +66,13 @@ def write_report(report: DataFrame, path: str, fmt: str, single_file: bool = Fal
 
 
 def read_report(spark: SparkSession, path: str, fmt: str, schema: StructType | None = None) -> DataFrame:
-    """Read a report folder written by :func:`write_report` back with its types."""
-    if fmt == CSV:
-        reader = spark.read.options(**CSV_READ_OPTIONS)
-        return _texts((reader.schema(schema) if schema is not None else reader).csv(path), lambda c: F.substr(c, F.lit(2)))
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.format(fmt).load(path)
+    """The newest report that :func:`write_report` has written to ``path``, with its types.
+
+    Where ``path`` holds one report per ``batch_id=N``, the newest of every batch.
+    """
+    written = newest_versions(spark, path)
+    if not written:
+        raise FileNotFoundError(f"no report at {path}")
+    reader = spark.read.options(basePath=path, **(CSV_READ_OPTIONS if fmt == CSV else {}))
+    found = (reader.schema(schema) if schema is not None else reader).format(fmt).load(written).drop("version")
+    return _texts(found, lambda c: F.substr(c, F.lit(2))) if fmt == CSV else found

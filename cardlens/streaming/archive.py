@@ -10,12 +10,11 @@ Batch folders are left in place. Those up to :func:`last_archived_batch` may be
 
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlens.plans.registry import ENRICHED, REPORTS
-from cardlens.plans.runs import all_runs, next_run
+from cardlens.plans.runs import all_runs, complete_runs, next_run
 from cardlens.schema import TRANSACTION_SCHEMA
 from cardlens.sources.sinks import read_report
 
@@ -51,9 +50,7 @@ def _batches(spark: SparkSession, out_dir: str, name: str, schema: str, first: i
     folder, fmt = FOLDERS[name]
     try:
         found = read_report(spark, f"{out_dir}/{folder}", fmt)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
+    except FileNotFoundError:
         return spark.createDataFrame([], schema)
     return found.where(F.col("batch_id").between(first, last))
 
@@ -63,13 +60,13 @@ def fold_batches(spark: SparkSession, out_dir: str, checkpoint: str, archive: st
     first, last = last_archived_batch(spark, archive) + 1, _last_finished_batch(spark, checkpoint)
     if last is None or last < first:
         return
-    run = next_run(spark, f"{archive}/batches")
+    run = next_run(spark, archive)
     enriched = _batches(spark, out_dir, ENRICHED, TRANSACTION_SCHEMA, first, last)
     flat = enriched.select(
         "client.name", "client.ccc", "date", "amount", "description", "category", "creditCardType", "geolocation.*"
     ).withColumn("month", F.trunc("date", "month"))
     # Rebalancing gathers each month in few files and still splits a month that is too large for one task.
-    flat.hint("rebalance", "month").write.mode("overwrite").partitionBy("month").parquet(f"{archive}/transactions/run={run}")
+    flat.hint("rebalance", "month").write.partitionBy("month").parquet(f"{archive}/transactions/run={run}")
 
     counts = [
         _batches(spark, out_dir, name, f"{group} string, {count} long", first, last)
@@ -77,19 +74,17 @@ def fold_batches(spark: SparkSession, out_dir: str, checkpoint: str, archive: st
         .agg(F.sum(F.col(count).cast("long")).alias("transactionsCount"))
         for name, (group, count) in COUNT_REPORTS.items()
     ]
-    reduce(DataFrame.unionByName, counts).write.mode("overwrite").parquet(f"{archive}/counts/run={run}")
+    reduce(DataFrame.unionByName, counts).write.parquet(f"{archive}/counts/run={run}")
     mark = spark.createDataFrame([(last,)], "last_batch long").coalesce(1)
-    mark.write.mode("overwrite").parquet(f"{archive}/batches/run={run}")
+    mark.write.parquet(f"{archive}/batches/run={run}")
 
 
 def archived_transactions(spark: SparkSession, archive: str) -> DataFrame:
     """Every archived transaction with its country, flattened."""
-    complete = F.col("run") < next_run(spark, f"{archive}/batches")
-    return all_runs(spark, f"{archive}/transactions", TRANSACTIONS).where(complete).drop("run", "month")
+    return complete_runs(spark, f"{archive}/transactions", TRANSACTIONS, f"{archive}/batches").drop("run", "month")
 
 
 def archived_counts(spark: SparkSession, archive: str) -> DataFrame:
     """The count reports summed over all archived batches."""
-    complete = F.col("run") < next_run(spark, f"{archive}/batches")
-    counts = all_runs(spark, f"{archive}/counts", COUNTS).where(complete)
+    counts = complete_runs(spark, f"{archive}/counts", COUNTS, f"{archive}/batches")
     return counts.groupBy("report", "grp").agg(F.sum("transactionsCount").alias("transactionsCount"))

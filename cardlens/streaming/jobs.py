@@ -2,8 +2,8 @@
 
 Every job reads the payment topic (``cardlens.sources.messages.stream_source``),
 collapses repeated deliveries of a message by its (topic, partition, offset)
-key, checkpoints its progress, and writes outputs that a replayed micro-batch
-overwrites instead of duplicating.
+key, checkpoints its progress, and writes outputs of which a replayed micro-batch
+puts a new version in place of the old one.
 
 Deduplication is exact: the keys seen so far live in the state store, so a copy
 is recognised however late it arrives and however the batches fall, and no
@@ -13,6 +13,7 @@ store (``spark.sql.streaming.stateStore.providerClass``), which keeps it on
 local disk and checkpoints it incrementally.
 """
 
+import uuid
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
@@ -122,7 +123,7 @@ def stream_reports(
 ) -> StreamingQuery:
     """Compute the eight reports on every micro-batch, write them and publish their rows.
 
-    Each report of batch ``N`` goes to ``batch_id=N`` in its folder under ``out_dir`` (replaced if
+    Each report of batch ``N`` goes to ``batch_id=N`` in its folder under ``out_dir`` (a new version if
     the batch is replayed); a report empty in that batch gets no folder. All rows
     are published in one write per batch (Kafka, or files under
     ``out_dir/result_messages/batch_id=N``). The 30-day report anchors on the
@@ -182,6 +183,7 @@ def city_totals_upsert(
 ) -> StreamingQuery:
     """Keep ``table_path`` (a keyed table, see :mod:`keyed_table`) holding running
     per-city payment counts and the latest broker time, merged batch by batch."""
+    run = uuid.uuid4().hex
 
     def process(batch: DataFrame, batch_id: int) -> None:
         classified = classify_records(decode_messages(batch, dedupe=False))
@@ -190,7 +192,7 @@ def city_totals_upsert(
             F.count(F.lit(1)).alias("transactionsCount"), F.max("msg_time").alias("last_msg_time")
         )
         merge = keyed_table.add_counts("city", "transactionsCount", "last_msg_time")
-        keyed_table.upsert(table_path, changes, merge, _stream_id(batch), batch_id)
+        keyed_table.upsert(table_path, changes, merge, _stream_id(batch), batch_id, run)
 
     writer = deduplicated(messages).writeStream.foreachBatch(process)
     return _start(writer, checkpoint, available_now, trigger, state_partitions)
@@ -210,6 +212,7 @@ def daily_city_counts(
     the rows it changed (update mode) and they replace those rows of the keyed
     table at ``table_path``.
     """
+    run = uuid.uuid4().hex
     records = deduplicated(messages)
     classified = classify_records(decode_messages(records, dedupe=False))
     counts = (
@@ -219,7 +222,7 @@ def daily_city_counts(
     )
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        keyed_table.upsert(table_path, batch, keyed_table.replace_rows(["date", "city"]), _stream_id(batch), batch_id)
+        keyed_table.upsert(table_path, batch, keyed_table.replace_rows(["date", "city"]), _stream_id(batch), batch_id, run)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(process)
     return _start(writer, checkpoint, available_now, trigger, state_partitions)
@@ -274,7 +277,7 @@ def partition_progress(
         summary = batch.groupBy("part_no").agg(
             F.count(F.lit(1)).alias("messages"), F.max("msg_offset").alias("last_offset")
         )
-        summary.write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
+        write_report(summary, f"{out_path}/batch_id={batch_id}", PARQUET)
 
     writer = deduplicated(messages).writeStream.foreachBatch(process)
     return _start(writer, checkpoint, available_now, trigger, state_partitions)

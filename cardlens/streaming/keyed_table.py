@@ -1,7 +1,8 @@
 """A keyed table kept up to date from a stream, one version per micro-batch.
 
-The newest ``SLOTS`` versions lie in numbered folders that are written in turn, so the table
-takes bounded room and a reader has that many micro-batches to finish. A version counts once
+A run of a job writes its versions in turn to ``SLOTS`` folders of its own, so it takes bounded
+room and a reader has that many micro-batches to finish. Folders of earlier runs are left as
+they are; all but the current one may be removed by hand. A version counts once
 its mark is written, after its rows: an interrupted write leaves the version before it in
 force. The mark names the stream and the batch that it holds, so a replayed batch changes
 nothing, and a stream with a new checkpoint goes on from the rows that it finds.
@@ -19,7 +20,7 @@ MARK = "version long, stream string, batch long"
 
 def _newest(spark: SparkSession, path: str) -> Row | None:
     """The mark of the newest complete version, or None if there is none."""
-    reader = spark.read.schema(f"{MARK}, slot int").option("ignoreMissingFiles", "true")
+    reader = spark.read.schema(f"{MARK}, slot string").option("ignoreMissingFiles", "true")
     try:
         return reader.parquet(f"{path}/marks").orderBy(F.desc("version")).first()
     except AnalysisException as error:
@@ -34,11 +35,12 @@ def current(spark: SparkSession, path: str) -> DataFrame | None:
     return None if newest is None else spark.read.parquet(f"{path}/rows/{newest['slot']}")
 
 
-def upsert(path: str, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame], stream: str, batch_id: int) -> None:
+def upsert(path: str, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame], stream: str, batch_id: int, run: str) -> None:
     """Write a new version: the newest one merged with the ``changes`` of a stream's batch.
 
     ``merge(previous, changes)`` returns the full new table; ``previous`` is an
-    empty frame with the changes' schema when no version exists yet.
+    empty frame with the changes' schema when no version exists yet. ``run`` is a name that
+    no earlier run of a job has used; only folders of that name are written again.
     """
     spark = changes.sparkSession
     newest = _newest(spark, path)
@@ -48,7 +50,7 @@ def upsert(path: str, changes: DataFrame, merge: Callable[[DataFrame, DataFrame]
         return
     else:
         version, previous = newest["version"] + 1, spark.read.parquet(f"{path}/rows/{newest['slot']}")
-    slot = version % SLOTS
+    slot = f"{run}-{version % SLOTS}"
     merge(previous, changes).write.mode("overwrite").parquet(f"{path}/rows/{slot}")
     mark = spark.createDataFrame([(version, stream, batch_id)], MARK).coalesce(1)
     mark.write.mode("overwrite").parquet(f"{path}/marks/slot={slot}")

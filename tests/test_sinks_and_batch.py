@@ -21,12 +21,22 @@ def test_csv_round_trip_keeps_spaces_empty_and_null(spark, scratch):
 
 
 @pytest.mark.parametrize("fmt", [ORC, PARQUET])
-def test_columnar_round_trip_replaces_output(spark, scratch, fmt):
+def test_newest_complete_report_counts_and_nothing_is_removed(spark, scratch, fmt):
     df = spark.createDataFrame([("Ana", 1), ("Ana", 1), ("Ben", 2)], "name string, ccc long")
     path = f"{scratch}/{fmt}"
+    with pytest.raises(FileNotFoundError):
+        read_report(spark, path, fmt)
+    os.makedirs(path)
+    with open(f"{path}/notes.txt", "w") as file:
+        file.write("not a report")
+    write_report(df.limit(1), path, fmt)
     write_report(df, path, fmt)
-    write_report(df, path, fmt)
+    write_report(df.limit(0), path, fmt)
+    os.remove(f"{path}/version=2/_SUCCESS")  # as if that write had been interrupted
     assert sorted(read_report(spark, path, fmt).collect()) == sorted(df.collect())
+    write_report(df.where("ccc = 2"), path, fmt)
+    assert [tuple(r) for r in read_report(spark, path, fmt).collect()] == [("Ben", 2)]
+    assert {"notes.txt", "version=0", "version=3"} <= set(os.listdir(path))
 
 
 def shapes(spark):

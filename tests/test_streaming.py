@@ -127,23 +127,24 @@ def test_keyed_table_survives_replays_new_checkpoints_and_broken_writes(spark, s
     b0 = spark.createDataFrame([("A", 1), ("B", 2)], "city string, n long")
     b1 = spark.createDataFrame([("A", 5), ("C", 1)], "city string, n long")
     assert keyed_table.current(spark, path) is None
-    keyed_table.upsert(path, b0, merge, "first", 0)
-    keyed_table.upsert(path, b1, merge, "first", 1)
-    keyed_table.upsert(path, b1, merge, "first", 1)
+    keyed_table.upsert(path, b0, merge, "first", 0, "a")
+    keyed_table.upsert(path, b1, merge, "first", 1, "a")
+    keyed_table.upsert(path, b1, merge, "first", 1, "a")
     assert rows() == [("A", 6), ("B", 2), ("C", 1)]
-    b0.write.parquet(f"{path}/rows/2")  # rows of a version that was never completed
+    b0.write.parquet(f"{path}/rows/a-2")  # rows of a version that was never completed
     assert rows() == [("A", 6), ("B", 2), ("C", 1)]
-    keyed_table.upsert(path, b0, merge, "second", 0)
+    keyed_table.upsert(path, b0, merge, "second", 0, "b")
     assert rows() == [("A", 7), ("B", 4), ("C", 1)]
     for batch in range(1, 9):
-        keyed_table.upsert(path, b0, merge, "second", batch)
+        keyed_table.upsert(path, b0, merge, "second", batch, "b")
     assert rows() == [("A", 15), ("B", 20), ("C", 1)]
-    assert len([d for d in os.listdir(f"{path}/rows") if not d.startswith(".")]) == keyed_table.SLOTS
+    folders = [d[0] for d in os.listdir(f"{path}/rows") if not d.startswith(".")]
+    assert (folders.count("a"), folders.count("b")) == (3, keyed_table.SLOTS)
     os.rename(f"{path}/marks", f"{path}/old_marks")
     with open(f"{path}/marks", "w") as file:
         file.write("not a table")
     with pytest.raises(Exception):
-        keyed_table.upsert(path, b0, merge, "second", 9)
+        keyed_table.upsert(path, b0, merge, "second", 9, "b")
 
 
 def test_daily_city_counts_keep_state_across_restarts(spark, data_root, scratch):
