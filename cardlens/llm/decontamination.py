@@ -1,10 +1,16 @@
 """Find passages of benchmark items in documents, also when a few characters were changed.
 
-Items are cut into overlapping segments. By the q-gram lemma a place in a document that
+Items are cut into overlapping segments that start no further apart than a segment's edit
+budget. A quote of ``SEGMENT - STEP`` letters therefore lacks no more of some segment than that
+budget, wherever in the item it starts. By the q-gram lemma a place in a document that
 is within ``k`` edits of a segment of ``m`` characters shares at least ``m + 1 - q (k + 1)``
 q-grams with it, and they lie in a band of diagonals no wider than ``k``. Shared q-grams
-are counted, first in stretches of the document over all segments together, then per segment
-in overlapping diagonal bands; bands that reach the bound are verified by a banded alignment.
+are counted, first in stretches of the document over all items together, then per item
+in overlapping diagonal bands, then per segment in the bands that reach the bound; segments
+that reach it too are verified by a banded alignment.
+
+Items under ``LEAST_CHARS`` letters are too short for edits to mean anything. They are found
+where they stand whole and unchanged between the edges of words.
 
 Texts are compared by their letters and digits in lower case, so spacing and punctuation don't hide a passage.
 """
@@ -19,10 +25,10 @@ from pyspark.sql import functions as F
 from cardlens.llm.texts import annotate, each
 
 Q = 8
-SEGMENT, STEP = 80, 40
+SEGMENT, STEP = 80, 5
 #: One edit per so many characters of a segment is allowed.
 CHARS_PER_EDIT = 16
-#: Shorter items are too common to be evidence and are not looked for.
+#: Shorter items are found only whole and unchanged.
 LEAST_CHARS = 32
 TABLE_BITS = 22
 
@@ -48,6 +54,11 @@ def grams(folded: np.ndarray) -> np.ndarray:
     return keys
 
 
+def _heads(folded: np.ndarray) -> np.ndarray:
+    """The q-gram key at every place, also at the last ones, where the text ends before the q-gram does."""
+    return grams(np.append(folded, np.zeros(Q - 1, folded.dtype)))
+
+
 def _slot(keys: np.ndarray) -> np.ndarray:
     return (keys * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
 
@@ -69,6 +80,8 @@ def edits_within(segment: np.ndarray, stretch: np.ndarray, most: int) -> tuple[i
     places or so, and only diagonals that ``most`` edits can reach from there are computed.
     """
     m, n = len(segment), len(stretch)
+    if n < m - most:
+        return None
     wide, big = max(0, n - m) + most, most + 1
     costs, starts = [0] * (n + 1), list(range(n + 1))
     for i in range(1, m + 1):
@@ -87,27 +100,43 @@ def edits_within(segment: np.ndarray, stretch: np.ndarray, most: int) -> tuple[i
     return (costs[end], starts[end], end) if costs[end] <= most else None
 
 
+def _verbatim(segment: np.ndarray, stretch: np.ndarray) -> tuple[int, int, int] | None:
+    """What ``edits_within`` says of a stretch that holds the segment unchanged; None for others."""
+    at, odd = divmod(stretch.tobytes().find(segment.tobytes()), segment.itemsize)
+    return None if at < 0 or odd else (0, at, at + len(segment))
+
+
 class Index:
-    """Segments of benchmark items by q-gram. ``items`` are pairs of a number and a text."""
+    """Benchmark items by q-gram, and their segments. ``items`` are pairs of a number and a text.
+
+    Items with fewer than ``least_chars`` letters and digits are left out.
+    """
 
-    def __init__(self, items: Iterable[tuple[int, str]]):
+    def __init__(self, items: Iterable[tuple[int, str]], least_chars: int = 1):
         self.item: list[int] = []
         self.segments: list[np.ndarray] = []
-        keys, owners, places = [], [], []
+        self.starts: list[np.ndarray] = []  # of each item's segments
+        self.short: dict[int, dict[bytes, list[int]]] = {}  # by length, then text
+        first, keys, owners, places = [], [], [], []
         for number, text in items:
             folded, _ = fold(text or "")
+            if len(folded) < max(1, least_chars):
+                continue
             if len(folded) < LEAST_CHARS:
+                self.short.setdefault(len(folded), {}).setdefault(folded.tobytes(), []).append(number)
                 continue
             last = max(0, len(folded) - SEGMENT)
-            for start in sorted({*range(0, last, STEP), last}):
-                segment = folded[start : start + SEGMENT]
-                own = grams(segment)
-                keys.append(own)
-                owners.append(np.full(len(own), len(self.segments)))
-                places.append(np.arange(len(own)))
-                self.item.append(number)
-                self.segments.append(segment)
+            starts = [*range(0, last, STEP), last]
+            own = grams(folded)
+            keys.append(own)
+            owners.append(np.full(len(own), len(self.starts)))
+            places.append(np.arange(len(own)))
+            first.append(len(self.segments))
+            self.starts.append(np.array(starts))
+            self.item += [number] * len(starts)
+            self.segments += [folded[start : start + SEGMENT] for start in starts]
         size = np.array([len(s) for s in self.segments], np.int64)
+        self.first = np.array(first, np.int64)
         self.most = size // CHARS_PER_EDIT
         self.bound = size + 1 - Q * (self.most + 1)
         every = np.concatenate(keys) if keys else np.empty(0, np.uint64)
@@ -118,9 +147,10 @@ class Index:
         self.present[_slot(self.keys)] = True
         self.least = int(self.bound.min()) if keys else 0
         self.reach = int((size + self.most).max()) if keys else 0
+        self.longest = max(map(len, keys), default=0)
 
     def _stretches(self, keys: np.ndarray) -> np.ndarray:
-        """Places of the document's q-grams that any segment has, in stretches with enough of them."""
+        """Places of the document's q-grams that any item has, in stretches with enough of them."""
         hits = np.concatenate([[0], np.cumsum(self.present[_slot(keys)])])
         reach = min(self.reach, len(keys))
         full = hits[reach:] - hits[:-reach] >= self.least
@@ -133,37 +163,69 @@ class Index:
         return np.flatnonzero((np.cumsum(edge[:-1]) > 0) & (hits[1:] > hits[:-1]))
 
     def matches(self, text: str) -> list[Match]:
-        """Every item segment within its edit budget somewhere in the text, in order of place."""
+        """Every item segment within its edit budget somewhere in the text, and every short item, in order of place."""
+        folded, origin = fold(text)
+        return sorted(self._near(folded, origin) + self._whole(folded, origin), key=lambda m: (m.start, m.end, m.item or 0))
+
+    def _whole(self, folded: np.ndarray, origin: np.ndarray) -> list[Match]:
+        """Short items between the edges of words."""
+        if not self.short or not len(folded):
+            return []
+        found = []
+        edge = np.concatenate([[True], np.diff(origin) > 1, [True]])
+        heads = _heads(folded)
+        for length, items in self.short.items():
+            cut = np.uint64(8 * max(0, Q - length))
+            own = np.array([_heads(np.frombuffer(item, folded.dtype))[0] for item in items]) << cut
+            begins = np.flatnonzero(edge[:-length] & edge[length:])
+            for begin in begins[np.isin(heads[begins] << cut, own)].tolist():
+                for number in items.get(folded[begin : begin + length].tobytes(), []):
+                    found.append(Match(number, int(origin[begin]), int(origin[begin + length - 1]) + 1, 0))
+        return found
+
+    def _near(self, folded: np.ndarray, origin: np.ndarray) -> list[Match]:
+        """Segments within their edit budget."""
         if not len(self.keys):
             return []
-        folded, origin = fold(text)
         keys = grams(folded)
         if len(keys) < self.least or not len(at := self._stretches(keys)):
             return []
         first, last = np.searchsorted(self.keys, keys[at], "left"), np.searchsorted(self.keys, keys[at], "right")
         counts = last - first
         rows = np.repeat(first - np.concatenate([[0], np.cumsum(counts)[:-1]]), counts) + np.arange(counts.sum())
-        owner, diagonal = self.owners[rows], np.repeat(at, counts) - self.places[rows] + SEGMENT
-        place = self.places[rows]
-        found: dict[tuple[int, int], Match] = {}
-        width = self.most[owner] + 1
+        owner, place = self.owners[rows], self.places[rows]
+        diagonal = np.repeat(at, counts) - place + self.longest
+        found: dict[tuple[int, int, int], Match] = {}
+        width, bands = self.most[self.first[owner]] + 1, len(folded) + 2 * self.longest
         # Bands are twice as wide as the budget and overlap by half, so any true match lies whole in one of them.
         for shift in (0, 1):
             band = (diagonal // width + shift) // 2
-            code = (owner * (len(folded) + 2 * SEGMENT) + band) * SEGMENT + place
-            distinct = np.unique(code) // SEGMENT  # a repeated q-gram counts once per place in the segment
-            groups, shared = np.unique(distinct, return_counts=True)
-            segment = groups // (len(folded) + 2 * SEGMENT)
-            for group, s in zip(groups[shared >= self.bound[segment]].tolist(), segment[shared >= self.bound[segment]].tolist(), strict=True):
-                k = int(self.most[s])
-                low = (2 * (group % (len(folded) + 2 * SEGMENT)) - shift) * (k + 1) - SEGMENT
-                start = max(0, low - k)
-                stretch = folded[start : low + 2 * (k + 1) + len(self.segments[s]) + k]
-                if aligned := edits_within(self.segments[s].tolist(), stretch.tolist(), k):
-                    edits, a, b = aligned
-                    begin, end = int(origin[start + a]), int(origin[start + b - 1]) + 1
-                    found.setdefault((self.item[s], begin), Match(self.item[s], begin, end, edits))
-        return sorted(found.values(), key=lambda m: (m.start, m.end, m.item))
+            code = np.unique((owner * bands + band) * self.longest + place)  # a repeated q-gram counts once per place in the item
+            groups, begins, shared = np.unique(code // self.longest, return_index=True, return_counts=True)
+            enough = shared >= self.bound[self.first[groups // bands]]
+            for group, begin, count in zip(groups[enough].tolist(), begins[enough].tolist(), shared[enough].tolist(), strict=True):
+                number, band_number = divmod(group, bands)
+                for edits, a, b, item in self._in_band(folded, number, code[begin : begin + count] % self.longest, 2 * band_number - shift):
+                    start, end = int(origin[a]), int(origin[b - 1]) + 1
+                    if (item, start, end) not in found or edits < found[item, start, end].edits:
+                        found[item, start, end] = Match(item, start, end, edits)
+        return list(found.values())
+
+    def _in_band(self, folded: np.ndarray, number: int, shared: np.ndarray, corner: int) -> Iterator[tuple[int, int, int, int]]:
+        """Edits, start, end and item of the segments of one item that are found in a diagonal band.
+
+        ``shared`` has the places in the item of the q-grams that the band shares with it, in order.
+        """
+        first, starts = int(self.first[number]), self.starts[number]
+        k, size = int(self.most[first]), len(self.segments[first])
+        inside = np.searchsorted(shared, starts + size - Q + 1) - np.searchsorted(shared, starts)
+        for n in np.flatnonzero(inside >= self.bound[first]).tolist():
+            segment, low = self.segments[first + n], corner * (k + 1) - self.longest + int(starts[n])
+            start = max(0, low - k)
+            stretch = folded[start : low + 2 * (k + 1) + size + k]
+            if aligned := _verbatim(segment, stretch) or edits_within(segment.tolist(), stretch.tolist(), k):
+                edits, a, b = aligned
+                yield edits, start + a, start + b, self.item[first + n]
 
 
 def passages(matches: list[Match]) -> Iterator[Match]:
@@ -183,12 +245,12 @@ def passages(matches: list[Match]) -> Iterator[Match]:
 FOUND = "passages array<struct<item_id: bigint, start: int, end: int, edits: int>>"
 
 
-def find_passages(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", slice_chars: int = 4_000_000) -> list[DataFrame]:
+def find_passages(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", slice_chars: int = 4_000_000, least_chars: int = 1) -> list[DataFrame]:
     """``row`` (all columns of ``docs``) and ``found.passages``, the benchmark passages in each text.
 
     ``benchmark`` has item_id and text. Every task needs an index of the items, so a large benchmark is
     cut into slices of about ``slice_chars`` characters, with one result over all documents for each slice.
-    Null texts hold no passages; items under ``LEAST_CHARS`` letters and digits are not looked for.
+    Null texts hold no passages; items under ``least_chars`` letters and digits are not looked for.
     """
     items = benchmark.select("item_id", "text").where("text is not null")
     slices = max(1, -(-(items.agg(F.sum(F.length("text"))).first()[0] or 0) // slice_chars))
@@ -197,7 +259,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
         own = [tuple(r) for r in items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(slices)) == part).collect()]
 
         def start(own: list[tuple] = own):
-            index = Index(own)
+            index = Index(own, least_chars)
             return each(lambda text: ([(m.item, m.start, m.end, m.edits) for m in passages(index.matches(text))],))
 
         results.append(annotate(docs, text_col, FOUND, start))

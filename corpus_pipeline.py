@@ -27,10 +27,14 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
     return chosen.unionByName(docs.where("doc_id is null"))
 
 
+#: Benchmark items with fewer letters, such as a bare name or answer, stand in documents that never saw the benchmark.
+LEAST_EVIDENCE = 16
+
+
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the documents that hold no passage of a benchmark item."""
+    """Keep the documents that hold no passage of a benchmark item of ``LEAST_EVIDENCE`` letters or more."""
     benchmark = spark.read.parquet(table_path(folder, "benchmark"))
-    first, *others = decontamination.find_passages(docs, benchmark)
+    first, *others = decontamination.find_passages(docs, benchmark, least_chars=LEAST_EVIDENCE)
     clean = first.where("size(found.passages) = 0").select("row.*")
     for found in others:
         hit = found.where("size(found.passages) > 0").select("row.doc_id").distinct()
