@@ -83,6 +83,21 @@ def test_empty_report_writes_no_folder(spark, data_root, scratch, shapes):
     assert "batch_id=1" in city_batches and "batch_id=1" not in london_batches
 
 
+def test_report_without_rows_in_a_batch_is_skipped_there_only(spark, scratch, shapes):
+    import json
+
+    # Made-up payments: the second batch has none in London.
+    base = {"transactionDate": "2025-01-01T10:05:00Z", "price": 1, "name": "Ana", "ccc": 1, "latitude": 1.0, "longitude": 1.0, "description": "rent"}
+    for batch, cities in enumerate((["London", "Rome"], ["Rome"], [" London "])):
+        rows = [("t", batch, offset, json.dumps({**base, "city": city})) for offset, city in enumerate(cities)]
+        frame = spark.createDataFrame(rows, "topic string, part_no int, msg_offset long, value string").withColumn("msg_time", F.current_timestamp())
+        frame.coalesce(1).write.parquet(f"{scratch}/landing/part_{batch}")
+        jobs.stream_reports(source(spark, f"{scratch}/landing"), shapes, f"{scratch}/out", f"{scratch}/cp", available_now=True).awaitTermination()
+    batches = lambda report: sorted(d for d in os.listdir(f"{scratch}/out/{report}") if d.startswith("batch_id="))
+    assert batches("city_report") == ["batch_id=0", "batch_id=1", "batch_id=2"]
+    assert batches("london") == ["batch_id=0", "batch_id=2"]
+
+
 def test_fail_mode_stops_the_stream_on_a_bad_message(spark, data_root, scratch, shapes):
     landing = f"{scratch}/landing"
     land(spark, data_root, landing)
