@@ -20,10 +20,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group, and any without an id."""
-    groups = simhash.near_duplicate_groups(docs)
-    kept = groups.where("id = component").select(F.col("id").alias("doc_id")).distinct()
-    chosen = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Keep the document with the smallest id of each near-duplicate group, and any without an id.
+
+    Rows that repeat an id with another text are documents of their own.
+    """
+    keyed = docs.where("doc_id is not null").withColumn("__key", F.xxhash64("doc_id", "text"))
+    groups = simhash.near_duplicate_groups(keyed, id_col="__key").select(F.col("id").alias("__key"), "component").distinct()
+    first = keyed.select("doc_id", "__key").distinct().join(groups, "__key").groupBy("component").agg(F.min(F.struct("doc_id", "__key")).alias("first"))
+    chosen = keyed.join(first.select("first.__key"), "__key", "left_semi").dropDuplicates(["__key"]).select(docs.columns)
     return chosen.unionByName(docs.where("doc_id is null"))
 
 

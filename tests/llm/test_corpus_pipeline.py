@@ -14,3 +14,11 @@ def test_stages_keep_clean_documents_and_columns(spark, data_root):
 
 def test_odd_tables(spark, data_root):
     assert corpus_pipeline.run(spark, f"{data_root}/odd").count() > 500
+
+
+def test_repeated_ids_with_different_texts_are_kept(spark):
+    # Made-up documents: an id with two texts and an exact copy, and a copy under a larger id.
+    one, two = "the quick brown fox went over the lazy dog again", "payments are listed by city and by month in this table"
+    docs = spark.createDataFrame([(5, one), (5, two), (5, two), (9, one), (None, one)], "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")
+    assert {tuple(r) for r in kept.collect()} == {(5, one), (5, two), (None, one)} and kept.count() == 3
