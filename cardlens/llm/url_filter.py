@@ -8,7 +8,9 @@ allows one.
 """
 
 from dataclasses import dataclass
+from urllib.parse import urljoin
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,16 +54,33 @@ def address_of(url: Column) -> Column:
 
 
 def _node(url: Column) -> Column:
-    """A number for the address; null for a null URL."""
-    return F.when(url.isNotNull(), F.xxhash64(address_of(url)))
+    """A number for the address, whatever the case of its scheme and host; null for a null URL."""
+    address = address_of(url)
+    site = F.regexp_extract(address, r"(?s)^[^/?]*://[^/?]*", 0)
+    return F.when(url.isNotNull(), F.xxhash64(F.concat(F.translate(site, _UPPER, _LOWER), F.substr(address, F.length(site) + 1))))
+
+
+def _resolved(source: str, target: str) -> str | None:
+    """The full URL of a link on the page ``source``; None if it cannot be read."""
+    try:
+        return urljoin(source, target)
+    except ValueError:
+        return None
 
 
 def declared_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """``source, target`` of canonical links and redirecting meta tags that pages declare with full URLs."""
+    """``source, target`` of canonical links and redirecting meta tags that pages declare, as full URLs."""
+
+    def resolve(sources: pd.Series, targets: pd.Series) -> pd.Series:
+        return pd.Series([_resolved(s, t) for s, t in zip(sources, targets, strict=True)], dtype=object)
+
     tags = F.regexp_extract_all(html, F.lit(r"(?is)(<(?:link|meta)\b[^>]*\b(?:canonical|refresh)\b[^>]*>)"), 1)
     found = pages.select(F.col(url).alias("source"), F.explode(tags).alias("tag"))
-    target = F.regexp_extract("tag", r"(?is)(?:href|url)\s*=\s*[\"']?\s*([a-z][a-z0-9+.-]*://[^\"'\s>]+)", 1)
-    return found.select("source", target.alias("target")).where("source is not null and target <> ''")
+    target = F.regexp_extract("tag", r"(?is)\b(?:href|url)\s*=\s*[\"']?\s*([^\"'\s>]+)", 1)
+    named = found.select("source", target.alias("target")).where("source is not null and target <> ''")
+    full = F.when(F.col("target").rlike("(?i)^[a-z][a-z0-9+.-]*://"), F.col("target"))
+    resolved = F.pandas_udf(resolve, "string")("source", "target")
+    return named.select("source", F.coalesce(full, resolved).alias("target")).where("target like '%://%'")
 
 
 def judge(pages: DataFrame, rules: list[Rule], links: DataFrame, id_col: str = "page_id", url_col: str = "url") -> DataFrame:

@@ -42,3 +42,14 @@ def test_blocks_reach_aliases_unless_one_is_allowed(spark):
     rules = [url_filter.Rule("block", "bad.org"), url_filter.Rule("allow", "good.org")]
     got = {r["id"]: r["verdict"] for r in url_filter.judge(frame, rules, links).collect()}
     assert got == {1: "block", 2: "block", 3: "allow", 4: "allow", 5: "allow", 6: "allow"}
+
+
+def test_relative_links_and_host_case_join_aliases(spark):
+    pages = [
+        (1, "http://a.org/en/1", '<link rel="canonical" href="/x">'), (2, "HTTP://A.org/x", '<link rel="canonical" href="//BAD.org/y">'),
+        (3, "http://b.org/d/3", '<meta http-equiv="refresh" content="0; url=../4">'), (4, "http://b.org/4", '<link rel=canonical href=http://Bad.org/y>'),
+        (5, "http://a.org/X", '<link rel="canonical" href="mailto:x">'), (6, "http://c.org/", '<link rel="canonical" href="//[x">'),
+    ]
+    frame = spark.createDataFrame(pages, "page_id long, url string, html string")
+    got = url_filter.judge(frame, [url_filter.Rule("block", "bad.org")], url_filter.declared_links(frame)).collect()
+    assert {r["id"]: r["verdict"] for r in got} == {1: "block", 2: "block", 3: "block", 4: "block", 5: "allow", 6: "allow"}
