@@ -21,6 +21,7 @@ from cardlens.llm import (
     url_filter,
     web_archive,
 )
+from cardlens.llm.word_runs import collapse_runs
 from cardlens.llm.texts import passages
 from cardlens.sources.tables import table_path
 
@@ -135,3 +136,22 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The fingerprint and the near-duplicate group of every document."""
     groups = simhash.near_duplicate_groups(_table(spark, folder, "documents").select("doc_id", "text"))
     return groups.select(F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), F.col("component").alias("component_id"))
+
+
+def word_runs(docs: DataFrame) -> DataFrame:
+    """Per document its number of runs, the longest of them, and digests of all runs and of the text without their repeats."""
+    found = collapse_runs(docs.select("doc_id", "text")).select("row.doc_id", "found.runs", F.sha2("found.text", 256).alias("collapsed_sha256"))
+    # The least struct is the longest run, then the first, then that of the smallest period.
+    longest = F.array_min(F.transform("runs", lambda r: F.struct((-r["length"]).alias("less"), r["start"].alias("start"), r["period"].alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    length = -F.col("top.less")
+    return found.withColumn("top", longest).select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        F.col("top.start").alias("start"),
+        length.alias("length"),
+        F.col("top.period").alias("period"),
+        F.floor(1000 * length / F.col("top.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        "collapsed_sha256",
+    )
