@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cardlens.llm import (
     decontamination,
+    hard_negatives,
     language_id,
     personal_data,
     phrase_prints,
@@ -155,3 +156,11 @@ def word_runs(docs: DataFrame) -> DataFrame:
         F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
         "collapsed_sha256",
     )
+
+
+def negatives_of_anchors(embeddings: DataFrame) -> DataFrame:
+    """Hard negatives for every hundredth embedding, with components as whole numbers of 1/256."""
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    vector = F.transform("embedding", lambda x: F.floor(256 * x.cast("double")))
+    rows = embeddings.where(finite).select(F.col("vec_id").alias("id"), "label", vector.alias("vector"), (F.col("vec_id") % 100 == 0).alias("anchor"))
+    return hard_negatives.mine_hard_negatives(rows)
