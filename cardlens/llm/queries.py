@@ -13,6 +13,7 @@ from cardlens.llm import (
     decontamination,
     hard_negatives,
     language_id,
+    minhash,
     personal_data,
     phrase_prints,
     secret_scan,
@@ -164,3 +165,9 @@ def negatives_of_anchors(embeddings: DataFrame) -> DataFrame:
     vector = F.transform("embedding", lambda x: F.floor(256 * x.cast("double")))
     rows = embeddings.where(finite).select(F.col("vec_id").alias("id"), "label", vector.alias("vector"), (F.col("vec_id") % 100 == 0).alias("anchor"))
     return hard_negatives.mine_hard_negatives(rows)
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Size of every document's set of word pairs, its group of documents with similar sets, and whether it is the one to keep."""
+    groups = minhash.near_duplicate_sets(_table(spark, folder, "documents").select("doc_id", "text"))
+    return groups.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"), (F.col("id") == F.col("component")).alias("kept"))
