@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Optional white space, month/day/year, one or more spaces, hour:minute; the rest is ignored.
-DATE_TIME_PREFIX = r"^\s*(\d+)/(\d+)/(\d+) +(\d+):(\d+)"
+DATE_TIME_PREFIX = r"^\s*(\d+/\d+/\d+ +\d+:\d+)"
 # A number with more digits (leading zeros aside) leads beyond every day that a DATE can hold.
 _MOST_DIGITS = 14
 _LAST_DAY = 2**31 - 1
@@ -37,15 +37,21 @@ def parse_payment_date(text: Column, century_start: int = CENTURY_START) -> Colu
     next day). Numbers may have any length; the result is null only if no DATE can
     hold the day.
     """
+    numbers = F.split(F.regexp_extract(text, DATE_TIME_PREFIX, 1), "[/ :]+")
+    return _day_of(numbers, century_start)
+
+
+def _day_of(parts: Column, century_start: int) -> Column:
+    """The day of month, day, year, hour and minute as texts."""
 
     def number(group: int) -> Column:
-        digits = F.regexp_extract(text, DATE_TIME_PREFIX, group)
+        digits = F.get(parts, F.lit(group - 1))
         return F.when(F.length(F.ltrim(digits, F.lit("0"))) <= _MOST_DIGITS, digits.try_cast("long"))
 
     written = number(3)
     pivot = century_start % 100
     century = F.when(written >= pivot, century_start - pivot).otherwise(century_start - pivot + 100)
-    year = written + F.when(F.length(F.regexp_extract(text, DATE_TIME_PREFIX, 3)) == 2, century).otherwise(0)
+    year = written + F.when(F.length(F.get(parts, F.lit(2))) == 2, century).otherwise(0)
     months = year * 12 + number(1) - 1
     first_of_month = _day_number(F.floor(months / 12), F.pmod(months, F.lit(12)) + 1)
     day = first_of_month + number(2) - 1 + F.floor((number(4) * 60 + number(5)) / MINUTES_PER_DAY)

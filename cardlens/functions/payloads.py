@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cardlens.functions.binding import bound
 from cardlens.schema import NO_COUNTRY, RECORD_FIELDS, RECORD_SCHEMA
 
 # A payload is one JSON object: it must open with '{' and nothing may follow it.
@@ -11,15 +12,22 @@ _OBJECT_START = r"^[ \t\r\n]*\{"
 REPLY_COUNTRY_PATH = "$.results[0].address_components[0].long_name"
 
 
-def is_json_object(text: Column) -> Column:
-    """True when ``text`` is exactly one well-formed JSON object.
+def json_object(text: Column) -> Column:
+    """The VARIANT of a text that is exactly one well-formed JSON object, else null.
 
     The JSON reader stops after the first value. So the text is put into an array in
     front of its own hash: only if it is one whole value is the hash the second element.
+    An object in which a key repeats is ambiguous and counts as not well-formed.
     """
     mark = F.sha2(text, 256)
     pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')))
-    return F.coalesce(text.rlike(_OBJECT_START) & (F.try_variant_get(pair, "$[1]", "string") == mark), F.lit(False))
+    whole = lambda p: F.when(F.try_variant_get(p, "$[1]", "string") == mark, F.try_variant_get(p, "$[0]", "variant"))
+    return F.when(text.rlike(_OBJECT_START), bound(pair, whole))
+
+
+def is_json_object(text: Column) -> Column:
+    """True when :func:`json_object` has a value."""
+    return json_object(text).isNotNull()
 
 
 # Instants need their own offset, so that the session's time zone plays no part.
@@ -33,7 +41,12 @@ def decode_record(value: Column) -> Column:
     wrong JSON type (a quoted price, a fractional account number, a number for a name,
     a time without ``Z`` or offset) nulls that field only.
     """
-    parsed, variant = F.from_json(value, RECORD_SCHEMA), F.try_parse_json(value)
+    both = F.struct(F.from_json(value, RECORD_SCHEMA).alias("typed"), json_object(value).alias("object"))
+    return bound(both, lambda payload: _checked_record(payload["typed"], payload["object"]))
+
+
+def _checked_record(parsed: Column, variant: Column) -> Column:
+    """``parsed`` without the fields whose JSON type in ``variant`` is another one."""
     fields = []
     for field in RECORD_SCHEMA.fields:
         is_text = _variant_is_string(variant, f"$.{field.name}")
@@ -43,7 +56,7 @@ def decode_record(value: Column) -> Column:
         else:
             fits = is_text if kind == "string" else ~is_text
         fields.append(F.when(fits, parsed[field.name]).alias(field.name))
-    return F.when(is_json_object(value), F.struct(*fields))
+    return F.when(variant.isNotNull(), F.struct(*fields))
 
 
 def encode_record(record_cols: list[Column] | None = None) -> Column:
@@ -62,20 +75,21 @@ def reply_country(body: Column) -> Column:
     The name is the ``long_name`` of the first address component of the first
     result when the body is one JSON object and that value is a JSON string.
     """
-    parsed = F.try_parse_json(body)
-    name = F.try_variant_get(parsed, REPLY_COUNTRY_PATH, "string")
-    usable = is_json_object(body) & _variant_is_string(parsed, REPLY_COUNTRY_PATH)
-    return F.coalesce(F.when(usable, name), F.lit(NO_COUNTRY))
+    return bound(json_object(body), _named_country)
+
+
+def _named_country(reply: Column) -> Column:
+    name = F.try_variant_get(reply, REPLY_COUNTRY_PATH, "string")
+    return F.coalesce(F.when(_variant_is_string(reply, REPLY_COUNTRY_PATH), name), F.lit(NO_COUNTRY))
 
 
 def reply_outcome(body: Column) -> Column:
     """Outcome of one stored reply: timeout, unreadable, country, no_result or error."""
-    parsed = F.try_parse_json(body)
-    results = F.try_variant_get(parsed, "$.results", "array<variant>")
-    return (
-        F.when(body.isNull(), F.lit("timeout"))
-        .when(~is_json_object(body), F.lit("unreadable"))
-        .when(reply_country(body) != F.lit(NO_COUNTRY), F.lit("country"))
-        .when(F.size(results) == 0, F.lit("no_result"))
+    no_result = lambda reply: F.size(F.try_variant_get(reply, "$.results", "array<variant>")) == 0
+    outcome = lambda reply: (
+        F.when(reply.isNull(), F.lit("unreadable"))
+        .when(_named_country(reply) != F.lit(NO_COUNTRY), F.lit("country"))
+        .when(no_result(reply), F.lit("no_result"))
         .otherwise(F.lit("error"))
     )
+    return F.when(body.isNull(), F.lit("timeout")).otherwise(bound(json_object(body), outcome))

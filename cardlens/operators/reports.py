@@ -81,8 +81,15 @@ def last_30_days_as_written(tx: DataFrame) -> DataFrame:
 
 
 def last_n_days(tx: DataFrame, days: int = RECENT_DAYS) -> DataFrame:
-    """Rows per name over the ``days`` days ending on the data's latest date."""
-    return _count_by(within_last_days(tx, days), F.col("client.name").alias("name"))
+    """Rows per name over the ``days`` days ending on the data's latest date.
+
+    The payments are read once, to count them per name and day; the latest date comes from these counts.
+    """
+    daily = _count_by(tx, F.col("client.name").alias("name"), F.col("date"), name="n")
+    # By the test of n, Spark takes the dates from the counts in both places, and so computes these once.
+    date = F.when(F.col("n") > 0, F.col("date"))
+    recent = daily.where(F.datediff(daily.agg(F.max(date)).scalar(), date) < days)
+    return recent.groupBy("name").agg(F.sum("n").alias("transactionsCount"))
 
 
 def within_last_days(tx: DataFrame, days: int = RECENT_DAYS) -> DataFrame:

@@ -18,19 +18,21 @@ def test_decode_rules(spark):
         "",
         None,
         "[1,2]",
+        '{"price":1,"price":2}',
     ]
     rows = [("t", 0, i, dt.datetime(2025, 3, 2), "1", p) for i, p in enumerate(payloads)]
     df = spark.createDataFrame(rows + rows[:1], "topic string, part_no int, msg_offset long, msg_time timestamp, msg_key string, value string")
     out = {r["msg_offset"]: r for r in msg.decode_records(df).collect()}
-    assert len(out) == 6
+    assert len(out) == 7
     first = out[0]
     assert first["price"] == 76 and first["name"] == " Ana\t" and first["latitude"] == 1.0 and first["corrupt"] is None
     assert first["transactionDate"] == dt.datetime(2025, 3, 1, 23, 30)
     assert out[1]["price"] is None and out[1]["name"] == "B" and out[1]["corrupt"] is None
     assert out[2]["corrupt"] == '{"price":76, "na' and out[2]["name"] is None
     assert out[3]["corrupt"] == "" and out[5]["corrupt"] == "[1,2]"
+    assert out[6]["corrupt"] == '{"price":1,"price":2}'
     reasons = {r["msg_offset"]: r["reject_reason"] for r in classify_records(msg.decode_records(df)).collect()}
-    assert reasons == {0: None, 1: "missing price", 2: "unreadable", 3: "unreadable", 4: "unreadable", 5: "unreadable"}
+    assert reasons == {0: None, 1: "missing price", 2: "unreadable", 3: "unreadable", 4: "unreadable", 5: "unreadable", 6: "unreadable"}
     day = facts_from_records(classify_records(msg.decode_records(df)), DROP).collect()[0]["date"]
     assert day == dt.date(2025, 3, 1)
 
