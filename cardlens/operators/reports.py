@@ -253,3 +253,14 @@ def flat_with_country(enriched: DataFrame) -> DataFrame:
         F.col("geolocation.city").alias("city"),
         F.col("geolocation.country").alias("country"),
     )
+
+
+def spend_cube(enriched: DataFrame) -> DataFrame:
+    """Payments and spend by country, category and month, with the totals over any of them.
+
+    Null stands for all values. The totals are made from the groups, not from the payments again.
+    """
+    dimensions = ["country", "category", "month"]
+    keys = [F.col("geolocation.country").alias("country"), F.col("category"), F.trunc("date", "month").alias("month")]
+    groups = enriched.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount"))
+    return groups.cube(*dimensions).agg(F.sum("n").alias("transactionsCount"), F.sum("amount").alias("amount_total"))

@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardlens.functions.dates import utc_day
 from cardlens.functions.text import trim_control
+from cardlens.operators.ranges import RANGE, range_of, with_earlier_ranges
 
 EARTH_RADIUS_KM = 6371
 MICROS_PER_HOUR = 3_600_000_000
@@ -22,13 +24,16 @@ def impossible_travel(records: DataFrame, max_kmh: float = 900) -> DataFrame:
     ``records`` are decoded payment messages, each once. A holder is a trimmed name with an
     account number. Payments are taken in the order in which they happened, not arrived;
     those without a time, holder or possible place are left out. At the same instant any
-    distance counts.
+    distance counts. A very busy holder's payments are spread over tasks by week.
     """
     known = records.where(
         "name is not null and ccc is not null and transactionDate is not null and latitude between -90 and 90 and longitude between -180 and 180"
     ).withColumn("name", trim_control(F.col("name")))
-    order = Window.partitionBy("name", "ccc").orderBy("transactionDate", "topic", "part_no", "msg_offset")
-    before = F.lag(F.struct("transactionDate", "latitude", "longitude")).over(order)
+    order = ["transactionDate", "topic", "part_no", "msg_offset"]
+    known = known.select(*order, "name", "ccc", "latitude", "longitude", range_of(utc_day(F.col("transactionDate"))).alias(RANGE))
+    payment = F.struct(*order, "latitude", "longitude")
+    known = with_earlier_ranges(known, ["name", "ccc"], _last=(F.max(payment), F.max))
+    before = F.coalesce(F.lag(payment).over(Window.partitionBy("name", "ccc", RANGE).orderBy(*order)), "_last")
     pairs = known.withColumn("_before", before).where("_before is not null")
     km = great_circle_km(F.col("_before.latitude"), F.col("_before.longitude"), F.col("latitude"), F.col("longitude"))
     hours = (F.unix_micros("transactionDate") - F.unix_micros("_before.transactionDate")) / MICROS_PER_HOUR

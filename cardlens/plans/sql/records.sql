@@ -1,5 +1,5 @@
 -- Decoded records of the distinct payment messages (DuckDB dialect). Used as the CTE "records".
-SELECT part_no, msg_offset, msg_time, value, readable,
+SELECT topic, part_no, msg_offset, msg_time, value, readable,
     CASE WHEN readable AND json_type(j, '$.transactionDate') = 'VARCHAR'
          THEN TRY_CAST(json_extract_string(j, '$.transactionDate') AS TIMESTAMPTZ) END AS transactionDate,
     CASE WHEN readable AND json_type(j, '$.product') = 'VARCHAR' THEN json_extract_string(j, '$.product') END AS product,

@@ -13,7 +13,7 @@ from cardlens.functions.dates import event_date, parse_payment_date
 from cardlens.functions.numbers import parse_decimal, parse_integer
 from cardlens.functions.render import row_text as render_row
 from cardlens.functions.text import trim_control
-from cardlens.operators import approx, geo, quality, repair, replies, reports, travel
+from cardlens.operators import approx, geo, holders, quality, repair, replies, reports, travel
 from cardlens.operators.normalize import DROP, classify_records, facts_from_records
 from cardlens.operators.normalize import normalize_csv as normalize_csv_frame
 from cardlens.operators.normalize import quarantine_csv_lines, quarantine_from_records
@@ -299,7 +299,20 @@ def category_rule_suggestions(spark, folder):
 
 
 def impossible_travel(spark, folder):
-    return travel.impossible_travel(decoded(spark, folder))
+    records = decoded(spark, folder).select("topic", "part_no", "msg_offset", "transactionDate", "name", "ccc", "latitude", "longitude")
+    return travel.impossible_travel(stored(records, "places"))
+
+
+def holder_running_spend(spark, folder):
+    return holders.holder_running_spend(stored(transactions(spark, folder), "transactions"))
+
+
+def recurring_payments(spark, folder):
+    return holders.recurring_payments(transactions(spark, folder))
+
+
+def overlapping_city_activity(spark, folder):
+    return holders.overlapping_city_activity(transactions(spark, folder))
 
 
 def approx_distinct_clients_per_city(spark, folder):
@@ -335,6 +348,10 @@ def spend_per_country_month(spark, folder):
     return reports.spend_per_country_month(enriched(spark, folder))
 
 
+def spend_cube(spark, folder):
+    return reports.spend_cube(enriched(spark, folder))
+
+
 def leisure_per_country(spark, folder):
     return geo.leisure_per_country(enriched(spark, folder))
 
@@ -360,6 +377,11 @@ def country_from_replies(spark, folder):
     return replies.country_from_replies(geocode_replies(spark, folder))
 
 
+def reply_at_payment_time(spark, folder):
+    events = replies.replies_as_of_messages(decoded(spark, folder), geocode_replies(spark, folder))
+    return replies.reply_at_payment_time(stored(events, "replies-and-messages"))
+
+
 def with_country_from_replies(spark, folder):
     tx = transactions(spark, folder)
     lookup = replies.reply_lookup(tx, geocode_replies(spark, folder))
