@@ -15,14 +15,14 @@ where they stand whole and unchanged between the edges of words.
 Texts are compared by their letters and digits in lower case, so spacing and punctuation don't hide a passage.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardlens.llm.texts import annotate, each
+from cardlens.llm.texts import annotate, each, settled
 
 Q = 8
 SEGMENT, STEP = 80, 5
@@ -252,15 +252,31 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
     cut into slices of about ``slice_chars`` characters, with one result over all documents for each slice.
     Null texts hold no passages; items under ``least_chars`` letters and digits are not looked for.
     """
+    return [_find_items(docs, items, text_col, least_chars) for items in _slices(benchmark, slice_chars)]
+
+
+def without_passages(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", slice_chars: int = 4_000_000, least_chars: int = 1) -> DataFrame:
+    """The rows of ``docs`` that hold no benchmark passage, each judged by its own text.
+
+    Each slice of a large benchmark is sought in the rows that the slices before it left.
+    """
+    for number, items in enumerate(_slices(benchmark, slice_chars)):
+        left = settled(docs) if number else docs
+        docs = _find_items(left, items, text_col, least_chars).where("size(found.passages) = 0").select("row.*")
+    return docs
+
+
+def _slices(benchmark: DataFrame, slice_chars: int) -> Iterator[list[tuple]]:
+    """The benchmark's items and texts in slices, each fetched when its turn comes."""
     items = benchmark.select("item_id", "text").where("text is not null")
     slices = max(1, -(-(items.agg(F.sum(F.length("text"))).first()[0] or 0) // slice_chars))
-    results = []
     for part in range(slices):
-        own = [tuple(r) for r in items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(slices)) == part).collect()]
+        yield [tuple(r) for r in items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(slices)) == part).collect()]
+
 
-        def start(own: list[tuple] = own):
-            index = Index(own, least_chars)
-            return each(lambda text: ([(m.item, m.start, m.end, m.edits) for m in passages(index.matches(text))],))
+def _find_items(docs: DataFrame, items: list[tuple], text_col: str, least_chars: int) -> DataFrame:
+    def start() -> Callable[[list[str]], list[tuple]]:
+        index = Index(items, least_chars)
+        return each(lambda text: ([(m.item, m.start, m.end, m.edits) for m in passages(index.matches(text))],))
 
-        results.append(annotate(docs, text_col, FOUND, start))
-    return results
+    return annotate(docs, text_col, FOUND, start)

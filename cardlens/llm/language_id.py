@@ -67,6 +67,9 @@ def learn(docs: DataFrame, rows: int = 400, id_col: str = "doc_id", text_col: st
     """
     known = docs.where(F.col(lang_col).isNotNull() & (F.length(text_col) > 0))
     pieces = known.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.substring(text_col, 1, 2000).alias("text"))
+    # Only about as many rows as are wanted leave the tasks: those of the smallest hashes.
+    wanted = known.groupBy(F.col(lang_col).alias("lang")).agg((1.5 * rows / F.count(F.lit(1))).alias("share"))
+    pieces = pieces.join(wanted, "lang").where(F.xxhash64("id").cast("double") <= -(2.0**63) + F.col("share") * 2.0**64)
     order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id", "text")
     texts: dict[str, list[str]] = {}
     for row in pieces.withColumn("place", F.row_number().over(order)).where(F.col("place") <= rows).orderBy("lang", "place").collect():
@@ -75,6 +78,9 @@ def learn(docs: DataFrame, rows: int = 400, id_col: str = "doc_id", text_col: st
 
 
 def identify(docs: DataFrame, samples: dict[str, bytes], text_col: str = "text", least_margin: float = 0.01) -> DataFrame:
-    """``row`` (all columns of ``docs``) and ``found`` with ``lang``, ``score`` and ``sure``."""
+    """``row`` (all columns of ``docs``) and ``found`` with ``lang``, ``score`` and ``sure``.
+
+    Null texts count as empty and are ``und``, as are texts without letters. Repeated rows each have a row.
+    """
     start = lambda: each(Identifier(samples, least_margin).identify)
     return annotate(docs, text_col, "lang string, score double, sure boolean", start)

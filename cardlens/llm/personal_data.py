@@ -181,10 +181,29 @@ def _reconcile(spans: list[tuple[int, int, str, float]]) -> list[Span]:
     return in_order(chosen)
 
 
+def _joined(parts: list[tuple[int, int, str, float, bool, bool]]) -> list[tuple[int, int, str, float]]:
+    """Whole spans. The last two fields of a part say whether a window's edge cut its start and its end.
+
+    A span longer than the overlap of windows is cut in each of them; its parts overlap and are joined.
+    """
+    whole = [part[:4] for part in parts if not part[4] and not part[5]]
+    later = sorted(part for part in parts if part[4])
+    for start, end, kind, score, cut_start, cut_end in parts:
+        if cut_start or not cut_end:
+            continue
+        for low, high, other, more, _, open_end in later:
+            if other == kind and start < low <= end < high:
+                score, end = score + more * (high - end) / (high - low), high
+                if not open_end:
+                    whole.append((start, end, kind, score))
+                    break
+    return whole
+
+
 def tagged_spans(tagger: Tagger, texts: list[str], batch: int = 2048) -> list[list[Span]]:
     """What the tagger finds in each text, reconciled over its windows."""
     windows = [(k, start) for k, text in enumerate(texts) for start in _window_starts(text)]
-    found: list[list[tuple[int, int, str, float]]] = [[] for _ in texts]
+    found: list[list[tuple[int, int, str, float, bool, bool]]] = [[] for _ in texts]
     for at in range(0, len(windows), batch):
         some = windows[at : at + batch]
         paths, scores = tagger.decode(np.stack([encode(texts[k][s : s + WINDOW].ljust(WINDOW)) for k, s in some]).T)
@@ -194,12 +213,12 @@ def tagged_spans(tagger: Tagger, texts: list[str], batch: int = 2048) -> list[li
                 last = first + 1
                 while last < WINDOW and path[last] == path[first] + 1:
                     last += 1
-                cut = (first == 0 and offset > 0) or (last == WINDOW and offset + WINDOW < len(texts[k]))
-                if not cut and offset + last <= len(texts[k]):
+                if offset + last <= len(texts[k]):
+                    cut = first == 0 and offset > 0, last == WINDOW and offset + WINDOW < len(texts[k])
                     inside = scores[first:last, column]
                     score = float((inside[np.arange(last - first), path[first:last]] - inside[:, 0]).sum())
-                    found[k].append((offset + int(first), offset + int(last), KINDS[(path[first] - 1) // 2], max(score, 1e-6)))
-    return [_reconcile(spans) if spans else [] for spans in found]
+                    found[k].append((offset + int(first), offset + int(last), KINDS[(path[first] - 1) // 2], max(score, 1e-6), *map(bool, cut)))
+    return [_reconcile(spans) if (spans := _joined(parts)) else [] for parts in found]
 
 
 def find(tagger: Tagger, texts: list[str]) -> list[tuple[list[Span], list[Span]]]:

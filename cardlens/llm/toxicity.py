@@ -26,7 +26,8 @@ STEM_LENGTHS = (4, 5, 6, 7, 8)
 NEAR = 4
 _EDGES = ".,;:!?\"'()[]{}*_-|&$%#<>/\\"
 # Marks and digits that stand for letters inside a word, and the letters they stand for.
-_DISGUISE = re.compile(r"[*@$!0134]+(?=[^\W\d_])")
+# Each run is read once, however long it is.
+_DISGUISE = re.compile(r"(?<![*@$!0134])[*@$!0134]++(?=[^\W\d_])")
 _PLAIN = str.maketrans({"0": "o", "1": "i", "3": "e", "4": "a", "@": "a", "$": "s", "!": "i"})
 
 FEATURES = ("lexicon share", "lexicon words", "different lexicon words", "strongest word", "near second person", "capitals", "punctuation", "loud marks", "disguised", "log words")

@@ -7,6 +7,7 @@ of steps, are one group, and the group is blocked if a rule blocks a member and
 allows one.
 """
 
+import html
 from dataclasses import dataclass
 from urllib.parse import urljoin
 
@@ -15,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlens.llm.components import connected_components
+from cardlens.llm.texts import settled
+from cardlens.operators.joins import key_counts, split_left_join
 
 
 @dataclass(frozen=True)
@@ -61,24 +64,24 @@ def _node(url: Column) -> Column:
 
 
 def _resolved(source: str, target: str) -> str | None:
-    """The full URL of a link on the page ``source``; None if it cannot be read."""
+    """The full URL of a link on the page ``source``, as written in HTML; None if it cannot be read."""
     try:
-        return urljoin(source, target)
+        return urljoin(source, html.unescape(target))
     except ValueError:
         return None
 
 
-def declared_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
+def declared_links(pages: DataFrame, url: str = "url", html_col: str = "html") -> DataFrame:
     """``source, target`` of canonical links and redirecting meta tags that pages declare, as full URLs."""
 
     def resolve(sources: pd.Series, targets: pd.Series) -> pd.Series:
         return pd.Series([_resolved(s, t) for s, t in zip(sources, targets, strict=True)], dtype=object)
 
-    tags = F.regexp_extract_all(html, F.lit(r"(?is)(<(?:link|meta)\b[^>]*\b(?:canonical|refresh)\b[^>]*>)"), 1)
+    tags = F.regexp_extract_all(html_col, F.lit(r"(?is)(<(?:link|meta)\b[^>]*\b(?:canonical|refresh)\b[^>]*>)"), 1)
     found = pages.select(F.col(url).alias("source"), F.explode(tags).alias("tag"))
     target = F.regexp_extract("tag", r"(?is)\b(?:href|url)\s*=\s*[\"']?\s*([^\"'\s>]+)", 1)
     named = found.select("source", target.alias("target")).where("source is not null and target <> ''")
-    full = F.when(F.col("target").rlike("(?i)^[a-z][a-z0-9+.-]*://"), F.col("target"))
+    full = F.when(F.col("target").rlike("(?i)^[a-z][a-z0-9+.-]*://[^&]*$"), F.col("target"))
     resolved = F.pandas_udf(resolve, "string")("source", "target")
     return named.select("source", F.coalesce(full, resolved).alias("target")).where("target like '%://%'")
 
@@ -110,7 +113,13 @@ def judge(pages: DataFrame, rules: list[Rule], links: DataFrame, id_col: str = "
         .where("block and not allow")
         .select("component")
     )
-    aliases = members.join(blocked, "component", "left_semi").select(F.col("node").alias("_node"), F.lit("block").alias("_alias"))
-    judged = pages.select(F.col(id_col).alias("id"), host_of(url).alias("host"), path_of(url).alias("path"), named.alias("rule"), action.alias("action"), _node(url).alias("node"))
-    joined = judged.join(aliases, (F.col("node") == F.col("_node")) & F.col("rule").isNull(), "left")
-    return joined.select("id", "host", "path", "rule", F.coalesce("action", "_alias", F.lit("allow")).alias("verdict"))
+    aliases = members.join(blocked, "component", "left_semi").select("node", F.lit("block").alias("alias"))
+    # Pages that no alias can change, those with a rule or without a URL, are spread by their own ids.
+    open_node = F.when(action.isNull(), _node(url))
+    judged = pages.select(
+        F.col(id_col).alias("id"), host_of(url).alias("host"), path_of(url).alias("path"), named.alias("rule"), action.alias("action"),
+        F.coalesce(open_node, F.xxhash64(F.lit("no alias"), id_col)).alias("node"),
+    )
+    lookup = settled(key_counts(pages.select(open_node.alias("node")), ["node"]).join(aliases, "node"))
+    joined = split_left_join(judged, lookup, ["node"])
+    return joined.select("id", "host", "path", "rule", F.coalesce("action", "alias", F.lit("allow")).alias("verdict"))

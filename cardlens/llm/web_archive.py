@@ -25,6 +25,7 @@ from cardlens.operators.joins import split_left_join
 from cardlens.plans.workspace import new_work_dir
 
 DICTIONARY_FRAME = 0x184D2A5D
+READ_BYTES = 1 << 14
 RECORD_ID = "urn:page:{}"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 READ_SCHEMA = "page_id bigint, url string, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint, payload string"
@@ -85,14 +86,17 @@ def read_archive(archive: bytes) -> Iterator[tuple]:
     if magic != DICTIONARY_FRAME:
         raise ValueError("the archive doesn't begin with a dictionary frame")
     options = {"dict_data": zstandard.ZstdCompressionDict(archive[8 : 8 + size])} if size else {}
-    reader, view = zstandard.ZstdDecompressor(**options), memoryview(archive)[8 + size :]
-    while len(view):
-        frame = reader.decompressobj()
-        record = frame.decompress(view)
-        if not frame.eof:
-            raise ValueError("the archive ends inside a record")
-        yield parse_record(record)
-        view = view[len(view) - len(frame.unused_data) :]
+    reader, view, at = zstandard.ZstdDecompressor(**options), memoryview(archive), 8 + size
+    while at < len(view):
+        frame, record = reader.decompressobj(), []
+        while not frame.eof:
+            # A small piece at a time: what a frame leaves over is copied.
+            piece = view[at : at + READ_BYTES]
+            if not len(piece):
+                raise ValueError("the archive ends inside a record")
+            record.append(frame.decompress(piece))
+            at += len(piece) - len(frame.unused_data)
+        yield parse_record(b"".join(record))
 
 
 def train_dictionary(pages: DataFrame, html: str = "html", key: str = "page_id", rows: int = 1000, size: int = 32_768) -> bytes:
@@ -162,7 +166,7 @@ def write_archives(pages: DataFrame, folder: str, dictionary: bytes = b"", least
 def read_archives(spark: SparkSession, folder: str, archives: DataFrame) -> DataFrame:
     """The records of the named archives, as ``READ_SCHEMA``; a revisit has no payload of its own."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.zst").load(folder)
-    named = files.select("content", F.element_at(F.split("path", "/"), -1).alias("path")).join(F.broadcast(archives.select("path")), "path", "left_semi")
+    named = files.select("content", F.element_at(F.split("path", "/"), -1).alias("path")).join(archives.select("path"), "path", "left_semi")
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         names = [c.split()[0] for c in READ_SCHEMA.split(", ")]

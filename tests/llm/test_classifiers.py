@@ -1,4 +1,5 @@
 import random
+import time
 
 import pytest
 
@@ -43,3 +44,11 @@ def test_close_languages_are_unsure():
     text = " ".join("".join(rng.choice("abcde") for _ in range(5)) for _ in range(500))
     identifier = language_id.Identifier({"aa": text.encode(), "ab": text.encode()})
     assert identifier.identify(text[:200])[2] is False
+
+
+def test_long_runs_of_marks_take_no_time():
+    features = toxicity.Features({"idiot": 3.0})
+    began = time.perf_counter()
+    assert features.of("!" * 1_000_000)[8] == 0
+    assert features.of("0" * 1_000_000 + " id!0t and 1d!ot")[8] > 0
+    assert time.perf_counter() - began < 5

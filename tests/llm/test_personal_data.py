@@ -87,3 +87,16 @@ def test_odd_rows(odd_docs, no_docs, tagger):
     found = pd_.find_personal_data(odd_docs, tagger)
     assert found.where("size(found.base) = 0").count() == odd_docs.count()
     assert pd_.find_personal_data(no_docs, tagger).count() == 0
+
+
+def test_spans_cut_by_windows_are_joined():
+    """A span of any length is whole again, wherever it starts."""
+    for length in (10, 60, 130):
+        for start in range(100, 150):
+            end, parts = start + length, []
+            for low in range(0, 400, pd_.STRIDE):
+                high = low + pd_.WINDOW
+                if max(start, low) < min(end, high):
+                    parts.append((max(start, low), min(end, high), "email", 1.0, start < low, end > high))
+            assert {span[:3] for span in pd_._joined(parts)} == {(start, end, "email")}
+    assert pd_._joined([(5, 9, "ip", 1.0, False, True), (7, 12, "card", 1.0, True, False)]) == []

@@ -53,3 +53,14 @@ def test_relative_links_and_host_case_join_aliases(spark):
     frame = spark.createDataFrame(pages, "page_id long, url string, html string")
     got = url_filter.judge(frame, [url_filter.Rule("block", "bad.org")], url_filter.declared_links(frame)).collect()
     assert {r["id"]: r["verdict"] for r in got} == {1: "block", 2: "block", 3: "block", 4: "block", 5: "allow", 6: "allow"}
+
+
+def test_links_as_written_in_html(spark):
+    """An ampersand in an address is written as an entity; one common address is judged like any other."""
+    pages = [(1, "http://a.org/1", '<link rel="canonical" href="http://bad.org/?a=1&amp;b=2">'), (2, None, None)] + [(k, "http://a.org/1", "") for k in range(3, 60)]
+    frame = spark.createDataFrame(pages, "page_id long, url string, html string")
+    links = url_filter.declared_links(frame)
+    assert [tuple(r) for r in links.collect()] == [("http://a.org/1", "http://bad.org/?a=1&b=2")]
+    got = {r["id"]: r["verdict"] for r in url_filter.judge(frame, [url_filter.Rule("block", "bad.org")], links).collect()}
+    assert got == {k: "allow" if k == 2 else "block" for k, *_ in pages}
+    assert url_filter.judge(frame.limit(0), [], links.limit(0)).count() == 0

@@ -1,7 +1,10 @@
 import base64
 import hashlib
+import struct
+import time
 
 import pytest
+import zstandard
 
 from cardlens.llm import web_archive
 
@@ -41,3 +44,19 @@ def test_damaged_records_are_refused():
     for damaged in (record[:-1], record.replace(b"payload", b"PAYLOAD"), record.replace(b"WARC-Type", b"WARC-Kind"), b"GARC" + record[4:]):
         with pytest.raises(ValueError):
             web_archive.parse_record(damaged)
+
+
+def test_reading_takes_time_in_proportion():
+    """Twice the records take about twice as long, and an archive that ends early is an error."""
+    record = web_archive._record(1, "http://a.example/", b"text " * 100, None, False)
+    pack = zstandard.ZstdCompressor().compress
+    head = struct.pack("<II", web_archive.DICTIONARY_FRAME, 0)
+    seconds = []
+    for count in (4000, 16_000):
+        archive = head + pack(record) * count
+        began = time.perf_counter()
+        assert sum(1 for _ in web_archive.read_archive(archive)) == count
+        seconds.append(time.perf_counter() - began)
+    assert seconds[1] < 10 * seconds[0]
+    with pytest.raises(ValueError, match="ends inside"):
+        list(web_archive.read_archive(archive[:-3]))
