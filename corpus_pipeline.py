@@ -14,7 +14,7 @@ from cardlens.sources.tables import table_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the documents that are not toxic."""
+    """Keep the documents that are not toxic. Null texts count as empty; repeated rows are judged alike."""
     classifier = toxicity.train(docs, spark.read.parquet(table_path(folder, "labels")))
     return toxicity.score(docs, classifier).where("found.score < 0.5").select("row.*")
 
@@ -24,38 +24,33 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
 
     Rows that repeat an id with another text are documents of their own.
     """
-    keyed = docs.where("doc_id is not null").withColumn("__key", F.xxhash64("doc_id", "text"))
-    groups = simhash.near_duplicate_groups(keyed, id_col="__key").select(F.col("id").alias("__key"), "component").distinct()
-    first = keyed.select("doc_id", "__key").distinct().join(groups, "__key").groupBy("component").agg(F.min(F.struct("doc_id", "__key")).alias("first"))
-    chosen = keyed.join(first.select("first.__key"), "__key", "left_semi").dropDuplicates(["__key"]).select(docs.columns)
+    keyed = docs.where("doc_id is not null").select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"), F.struct("*").alias("row"))
+    groups = simhash.near_duplicate_groups(keyed.select("key", "text"), id_col="key").select(F.col("id").alias("key"), "component").distinct()
+    first = keyed.select("doc_id", "key").distinct().join(groups, "key").groupBy("component").agg(F.min(F.struct("doc_id", "key")).alias("first"))
+    chosen = keyed.join(first.select("first.key"), "key", "left_semi").dropDuplicates(["key"]).select("row.*")
     return chosen.unionByName(docs.where("doc_id is null"))
 
 
-#: Benchmark items with fewer letters, such as a bare name or answer, stand in documents that never saw the benchmark.
-LEAST_EVIDENCE = 16
+def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str, least_chars: int = 16) -> DataFrame:
+    """Keep the documents that hold no passage of a benchmark item.
 
-
-def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the documents that hold no passage of a benchmark item of ``LEAST_EVIDENCE`` letters or more."""
-    benchmark = spark.read.parquet(table_path(folder, "benchmark"))
-    first, *others = decontamination.find_passages(docs, benchmark, least_chars=LEAST_EVIDENCE)
-    clean = first.where("size(found.passages) = 0").select("row.*")
-    for found in others:
-        hit = found.where("size(found.passages) > 0").select("row.doc_id").distinct()
-        clean = clean.join(hit, clean["doc_id"].eqNullSafe(hit["doc_id"]), "left_anti")
-    return clean
+    Items under ``least_chars`` letters and digits are not looked for: a bare name or answer also stands
+    in documents that never saw the benchmark. Rows are judged by their own texts, whatever their ids;
+    null texts are kept.
+    """
+    return decontamination.without_passages(docs, spark.read.parquet(table_path(folder, "benchmark")), least_chars=least_chars)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep every document, with secrets in its text replaced by a mark."""
-    found = secret_scan.find_secrets(docs, scanner_for(docs)).select("row.*", F.col("found.clean").alias("__clean"))
-    text = F.coalesce("__clean", "text")
-    length = F.when(F.col("__clean").isNull(), F.col("n_chars")).otherwise(F.length("__clean"))
-    return found.select(*[{"text": text, "n_chars": length}.get(c, F.col(c)).alias(c) for c in docs.columns])
+    """Keep every document, with secrets in its text replaced by a mark. Null texts stay null."""
+    found = secret_scan.find_secrets(docs, scanner_for(docs))
+    changed = {"text": F.col("found.clean"), "n_chars": F.length("found.clean")}
+    old = lambda c: F.col("row")[c]
+    return found.select(*[F.when(F.col("found.clean").isNotNull(), changed[c]).otherwise(old(c)).alias(c) if c in changed else old(c).alias(c) for c in docs.columns])
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The token ids of every document."""
+    """The token ids of every document; none for null and empty texts. Repeated rows each have a row."""
     encoded = sentence_pieces.encode_texts(docs.select("doc_id", "text"), piece_model())
     return encoded.select("row.doc_id", "found.ids", F.size("found.ids").alias("n_tokens"))
 
