@@ -17,7 +17,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardlens.llm.components import connected_components
@@ -25,11 +25,14 @@ from cardlens.llm.texts import annotate, each, settled
 from cardlens.operators.joins import split_left_join
 
 #: Bands in each collection, and minhashes in a band. A pair that overlaps by 80 percent shares no
-#: table key with a probability of 2 * (1 - 0.8 ** 3) ** 14 = 0.00009; at 85 percent, of 0.000003.
-BANDS = 14
+#: table key with a probability of 2 * (1 - 0.8 ** 3) ** 12 = 0.0004; at 85 percent, of 0.00002.
+BANDS = 12
 BAND_HASHES = 3
 #: Shingles of a group of candidates that one task compares with as many others.
 BLOCK_SHINGLES = 1 << 16
+#: Keys of at least this share of all nodes are treated apart; they are sought among every ``SAMPLED``-th node.
+HOT_SHARE = 0.001
+SAMPLED = 64
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -84,12 +87,29 @@ def sketches(docs: DataFrame, shingle_words: int, id_col: str, text_col: str) ->
     return found.select("row.id", "found.*")
 
 
-def candidate_stars(nodes: DataFrame) -> DataFrame:
-    """``node, center``: each node beside the smallest one of every table key that it shares."""
+def _table_keys(nodes: DataFrame) -> DataFrame:
+    """``node, key``, one row for each pair of a left and a right band."""
     tables = nodes.select("node", "right", F.posexplode("left").alias("i", "u")).select("node", "i", "u", F.posexplode("right").alias("j", "v"))
-    keyed = tables.select("node", F.xxhash64("i", "u", "j", "v").alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("node").alias("center"), F.count(F.lit(1)).alias("_rows")).where("_rows > 1")
-    return split_left_join(keyed, settled(shared), ["key"]).where("node > center").select("node", "center").distinct()
+    return tables.select("node", F.xxhash64("i", "u", "j", "v").alias("key"))
+
+
+def candidate_stars(nodes: DataFrame) -> DataFrame:
+    """``node, center``: each node beside the smallest one of every table key that it shares.
+
+    The nodes of a key meet in one task, in order, and each takes the first. A key of very many
+    nodes would keep that task busy, so the smallest nodes of such keys are found with partial
+    results and sent to every task beforehand. A sample shows which keys these are; at most
+    ``1 / HOT_SHARE`` for each table.
+    """
+    keyed = _table_keys(nodes)
+    sample = nodes.where(F.pmod(F.xxhash64("node"), F.lit(SAMPLED)) == 0)
+    often = F.lit(max(2, HOT_SHARE * sample.count()))
+    hot = _table_keys(sample).groupBy("key").count().where(F.col("count") >= often).select("key")
+    known = settled(keyed.join(F.broadcast(hot), "key").groupBy("key").agg(F.min("node").alias("known")))
+    spread = F.when(F.col("known").isNotNull(), F.xxhash64("node"))
+    first = F.min("node").over(Window.partitionBy("key", spread).orderBy("node"))
+    stars = keyed.join(F.broadcast(known), "key", "left").select("node", F.coalesce("known", first).alias("center"))
+    return stars.where("node > center").distinct()
 
 
 def _block(blocks: str) -> Column:
@@ -155,7 +175,9 @@ def near_duplicate_sets(docs: DataFrame, shingle_words: int = 2, percent: int =
     named = nodes.where("node is not null").select("node", "n.n_shingles", "n.left", "n.right")
     stars = settled(candidate_stars(named))
     sizes = named.groupBy("node").agg(F.max("n_shingles").alias("n_shingles"))
-    texts = docs.select(F.col(id_col).alias("node"), F.col(text_col).alias("text"))
+    # How many candidates there are grows with the documents, so their texts are never sought by a broadcast.
+    candidates = stars.select("node").unionByName(stars.select(F.col("center").alias("node"))).distinct().hint("merge")
+    texts = settled(docs.select(F.col(id_col).alias("node"), F.col(text_col).alias("text")).join(candidates, "node"))
 
     members = settled(stars.join(sizes, "node").select(F.col("center").alias("grp"), "node", "n_shingles"))
     centers = stars.select(F.col("center").alias("node")).distinct().join(sizes, "node").select(F.col("node").alias("grp"), "node", "n_shingles")
