@@ -65,3 +65,29 @@ def overlapping_city_activity(tx: DataFrame, gap: int = 7) -> DataFrame:
     once = F.col("a.month") == F.greatest("a.since", "b.since")
     pairs = a.join(b, [*same, both, once]).groupBy(F.col("a.city").alias("city_a"), F.col("b.city").alias("city_b"), "a.name", "a.ccc")
     return pairs.count().groupBy("city_a", "city_b").agg(F.sum("count").alias("overlaps"), F.count(F.lit(1)).alias("holders"))
+
+
+def merge_sessions(parts: DataFrame, gap_seconds: int = 3600) -> DataFrame:
+    """Sessions made of all parts that lie at most ``gap_seconds`` apart.
+
+    ``parts`` are sessions of some of the payments (a single payment starts and ends at once), so sessions of
+    different micro-batches merge into those of all payments. Parts are merged within weeks first, so that
+    of a very busy holder only sessions meet in one task, not payments.
+    """
+    week = range_of(F.to_date("session_start"))
+    weekly = _merge_sessions(parts.withColumn(RANGE, week), [*HOLDER, RANGE], gap_seconds)
+    return _merge_sessions(weekly, HOLDER, gap_seconds)
+
+
+def _merge_sessions(parts: DataFrame, keys: list[str], gap_seconds: int) -> DataFrame:
+    in_order = Window.partitionBy(*keys).orderBy("session_start", "session_end")
+    reached = F.max(F.unix_micros("session_end")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.coalesce(F.unix_micros("session_start") - reached > gap_seconds * 1_000_000, F.lit(True))
+    numbered = parts.withColumn("apart", apart).withColumn("number", F.count_if("apart").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    merged = numbered.groupBy(*keys, "number").agg(
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        F.sum("transactionsCount").alias("transactionsCount"),
+        F.sum("amount_total").alias("amount_total"),
+    )
+    return merged.drop("number")

@@ -15,7 +15,8 @@ SELECT
     latitude,
     longitude,
     regexp_replace(city, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS city,
-    msg_time
+    msg_time,
+    transactionDate AS paid
 FROM records
 WHERE readable AND transactionDate IS NOT NULL AND price IS NOT NULL AND name IS NOT NULL AND ccc IS NOT NULL
   AND city IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL AND description IS NOT NULL

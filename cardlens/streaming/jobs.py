@@ -25,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cardlens.functions.dates import event_date
 from cardlens.functions.text import trim_control
 from cardlens.operators.geo import country_index, with_country
+from cardlens.operators.holders import merge_sessions
 from cardlens.operators.normalize import (
     DROP,
     FAIL,
@@ -35,7 +36,7 @@ from cardlens.operators.normalize import (
 )
 from cardlens.plans.publish import result_messages, write_messages
 from cardlens.plans.registry import REPORTS, Report
-from cardlens.sources.sinks import PARQUET, write_report
+from cardlens.sources.sinks import PARQUET, read_report, write_report
 from cardlens.streaming import keyed_table
 
 TRIGGER_INTERVAL = "5 seconds"
@@ -259,6 +260,42 @@ def hourly_city_counts(
     return _start(writer, checkpoint, available_now, trigger, state_partitions)
 
 
+def card_sessions(
+    messages: DataFrame,
+    out_path: str,
+    checkpoint: str,
+    gap_seconds: int = 3600,
+    available_now: bool = False,
+    trigger: str = TRIGGER_INTERVAL,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
+    """Sessions of each holder's payments, by the time of payment; :func:`read_card_sessions` merges them over batches.
+
+    A batch writes the sessions of its own payments. So a late payment, however old, joins or links the
+    sessions it belongs to, and no payment needs to be kept.
+    """
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        valid = classify_records(decode_messages(batch, dedupe=False)).where(F.col("reject_reason").isNull())
+        payments = valid.select(
+            trim_control(F.col("name")).alias("name"),
+            F.col("ccc").cast("long").alias("ccc"),
+            F.col("transactionDate").alias("session_start"),
+            F.col("transactionDate").alias("session_end"),
+            F.lit(1).cast("long").alias("transactionsCount"),
+            F.col("price").cast("double").alias("amount_total"),
+        )
+        write_report(merge_sessions(payments, gap_seconds), f"{out_path}/batch_id={batch_id}", PARQUET)
+
+    writer = deduplicated(messages).writeStream.foreachBatch(process)
+    return _start(writer, checkpoint, available_now, trigger, state_partitions)
+
+
+def read_card_sessions(spark: SparkSession, out_path: str, gap_seconds: int = 3600) -> DataFrame:
+    """The sessions over all batches that :func:`card_sessions` has written with the same gap."""
+    return merge_sessions(read_report(spark, out_path, PARQUET).drop("batch_id"), gap_seconds)
+
+
 def partition_progress(
     messages: DataFrame,
     out_path: str,

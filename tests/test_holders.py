@@ -41,3 +41,23 @@ def test_overlapping_stays_count_once(spark):
     rows += [("Ana", 1, 88, 1.0, "x", "Bern"), ("Ben", 1, 5, 1.0, "x", "Oslo"), ("Ben", 1, 5, 1.0, "x", "Rome"), ("Ben", 1, 40, 1.0, "x", "Rome"), ("Ben", 1, 40, 1.0, "x", "Oslo"), ("Eva", 1, 1, 1.0, "x", "Oslo"), ("Eva", 1, 2, 1.0, "x", "Rome")]
     got = {tuple(r) for r in holders.overlapping_city_activity(payments(spark, rows)).collect()}
     assert got == {("Oslo", "Rome", 3, 2)}
+
+
+def test_sessions_of_parts_are_those_of_all_payments(spark):
+    """In whatever parts the payments come; exactly an hour still joins."""
+    rng = random.Random(4)
+    start = dt.datetime(2025, 1, 1)
+    rows = [(rng.choice("ab"), 1, start + dt.timedelta(minutes=30 * rng.randrange(1500)), rng.randrange(3)) for _ in range(500)]
+    want = set()
+    for name in "ab":
+        times = sorted(t for n, _, t, _ in rows if n == name)
+        first = 0
+        for k in range(1, len(times) + 1):
+            if k == len(times) or times[k] - times[k - 1] > dt.timedelta(hours=1):
+                want.add((name, 1, times[first], times[k - 1], k - first, float(k - first)))
+                first = k
+    single = spark.createDataFrame([(n, c, t, t, 1, 1.0, part) for n, c, t, part in rows], "name string, ccc long, session_start timestamp, session_end timestamp, transactionsCount long, amount_total double, part int")
+    merged = [holders.merge_sessions(single.where(f"part = {part}").drop("part")) for part in range(3)]
+    got = holders.merge_sessions(merged[0].unionByName(merged[1]).unionByName(merged[2]))
+    columns = ["name", "ccc", "session_start", "session_end", "transactionsCount", "amount_total"]
+    assert got.columns == columns and {tuple(r) for r in got.collect()} == want and got.count() == len(want)
