@@ -69,7 +69,8 @@ def learn(docs: DataFrame, rows: int = 400, id_col: str = "doc_id", text_col: st
     pieces = known.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.substring(text_col, 1, 2000).alias("text"))
     # Only about as many rows as are wanted leave the tasks: those of the smallest hashes.
     wanted = known.groupBy(F.col(lang_col).alias("lang")).agg((1.5 * rows / F.count(F.lit(1))).alias("share"))
-    pieces = pieces.join(wanted, "lang").where(F.xxhash64("id").cast("double") <= -(2.0**63) + F.col("share") * 2.0**64)
+    # There is one share per language, and the driver holds samples of all languages anyway.
+    pieces = pieces.join(F.broadcast(wanted), "lang").where(F.xxhash64("id").cast("double") <= -(2.0**63) + F.col("share") * 2.0**64)
     order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id", "text")
     texts: dict[str, list[str]] = {}
     for row in pieces.withColumn("place", F.row_number().over(order)).where(F.col("place") <= rows).orderBy("lang", "place").collect():
