@@ -13,7 +13,7 @@ from cardlens.functions.dates import event_date, parse_payment_date
 from cardlens.functions.numbers import parse_decimal, parse_integer
 from cardlens.functions.render import row_text as render_row
 from cardlens.functions.text import trim_control
-from cardlens.operators import approx, geo, holders, quality, repair, replies, reports, travel
+from cardlens.operators import approx, borders, geo, holders, quality, repair, replies, reports, travel
 from cardlens.operators.normalize import DROP, classify_records, facts_from_records
 from cardlens.operators.normalize import normalize_csv as normalize_csv_frame
 from cardlens.operators.normalize import quarantine_csv_lines, quarantine_from_records
@@ -303,6 +303,12 @@ def impossible_travel(spark, folder):
     return travel.impossible_travel(stored(records, "places"))
 
 
+def compromised_cities(spark, folder):
+    columns = ["topic", "part_no", "msg_offset", "transactionDate", "name", "ccc", "latitude", "longitude", "city"]
+    records = stored(decoded(spark, folder).select(*columns), "places")
+    return travel.compromised_cities(records, stored(travel.impossible_travel(records), "alerts"))
+
+
 def holder_running_spend(spark, folder):
     return holders.holder_running_spend(stored(transactions(spark, folder), "transactions"))
 
@@ -364,6 +370,12 @@ def country_lookup_cache(spark, folder):
     return geo.country_lookup(transactions(spark, folder), shapes(spark, folder))
 
 
+def nearest_country(spark, folder):
+    lookup = stored(country_lookup_cache(spark, folder), "countries")
+    index = borders.border_index(borders.places_without_country(lookup), shapes(spark, folder))
+    return borders.nearest_country(lookup, stored(index, "border-index"))
+
+
 def shape_profile(spark, folder):
     return geo.shape_profile(shapes(spark, folder))
 
