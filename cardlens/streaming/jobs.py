@@ -51,7 +51,7 @@ def deduplicated(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(MESSAGE_KEY)
 
 
-def _start(
+def start_query(
     frame_writer, checkpoint: str, available_now: bool, trigger: str, state_partitions: int | None = None
 ) -> StreamingQuery:
     """Start a query. ``state_partitions`` sets the shuffle and state partitions of a
@@ -70,7 +70,7 @@ def _start(
         spark.conf.set(SHUFFLE_PARTITIONS, previous)
 
 
-def _stream_id(batch: DataFrame) -> str:
+def stream_id(batch: DataFrame) -> str:
     """The id of the query that runs this micro-batch; it lasts as long as the query's checkpoint."""
     return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
 
@@ -167,7 +167,7 @@ def stream_reports(
                 frame.unpersist()
 
     writer = deduplicated(messages).writeStream.foreachBatch(process)
-    return _start(writer, checkpoint, available_now, trigger, state_partitions)
+    return start_query(writer, checkpoint, available_now, trigger, state_partitions)
 
 
 def _city(col: str = "city") -> F.Column:
@@ -193,10 +193,10 @@ def city_totals_upsert(
             F.count(F.lit(1)).alias("transactionsCount"), F.max("msg_time").alias("last_msg_time")
         )
         merge = keyed_table.add_counts("city", "transactionsCount", "last_msg_time")
-        keyed_table.upsert(table_path, changes, merge, _stream_id(batch), batch_id, run)
+        keyed_table.upsert(table_path, changes, merge, stream_id(batch), batch_id, run)
 
     writer = deduplicated(messages).writeStream.foreachBatch(process)
-    return _start(writer, checkpoint, available_now, trigger, state_partitions)
+    return start_query(writer, checkpoint, available_now, trigger, state_partitions)
 
 
 def daily_city_counts(
@@ -223,10 +223,10 @@ def daily_city_counts(
     )
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        keyed_table.upsert(table_path, batch, keyed_table.replace_rows(["date", "city"]), _stream_id(batch), batch_id, run)
+        keyed_table.upsert(table_path, batch, keyed_table.replace_rows(["date", "city"]), stream_id(batch), batch_id, run)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(process)
-    return _start(writer, checkpoint, available_now, trigger, state_partitions)
+    return start_query(writer, checkpoint, available_now, trigger, state_partitions)
 
 
 def hourly_city_counts(
@@ -257,7 +257,7 @@ def hourly_city_counts(
         )
     )
     writer = counts.writeStream.outputMode("append").format("parquet").option("path", out_path)
-    return _start(writer, checkpoint, available_now, trigger, state_partitions)
+    return start_query(writer, checkpoint, available_now, trigger, state_partitions)
 
 
 def card_sessions(
@@ -288,7 +288,7 @@ def card_sessions(
         write_report(merge_sessions(payments, gap_seconds), f"{out_path}/batch_id={batch_id}", PARQUET)
 
     writer = deduplicated(messages).writeStream.foreachBatch(process)
-    return _start(writer, checkpoint, available_now, trigger, state_partitions)
+    return start_query(writer, checkpoint, available_now, trigger, state_partitions)
 
 
 def read_card_sessions(spark: SparkSession, out_path: str, gap_seconds: int = 3600) -> DataFrame:
@@ -317,7 +317,7 @@ def partition_progress(
         write_report(summary, f"{out_path}/batch_id={batch_id}", PARQUET)
 
     writer = deduplicated(messages).writeStream.foreachBatch(process)
-    return _start(writer, checkpoint, available_now, trigger, state_partitions)
+    return start_query(writer, checkpoint, available_now, trigger, state_partitions)
 
 
 def land_messages(
@@ -325,4 +325,4 @@ def land_messages(
 ) -> StreamingQuery:
     """Copy the topic to Parquet files as delivered (repeats included), checkpointed."""
     writer = messages.select("topic", "part_no", "msg_offset", "msg_time", "value").writeStream.format("parquet")
-    return _start(writer.option("path", out_path), checkpoint, available_now, TRIGGER_INTERVAL, state_partitions)
+    return start_query(writer.option("path", out_path), checkpoint, available_now, TRIGGER_INTERVAL, state_partitions)

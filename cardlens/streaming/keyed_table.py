@@ -35,6 +35,12 @@ def current(spark: SparkSession, path: str) -> DataFrame | None:
     return None if newest is None else spark.read.parquet(f"{path}/rows/{newest['slot']}")
 
 
+def holds(spark: SparkSession, path: str, stream: str, batch_id: int) -> bool:
+    """Whether the newest version is that of this batch, so that the batch is a replay of a finished one."""
+    newest = _newest(spark, path)
+    return newest is not None and (newest["stream"], newest["batch"]) == (stream, batch_id)
+
+
 def upsert(path: str, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame], stream: str, batch_id: int, run: str) -> None:
     """Write a new version: the newest one merged with the ``changes`` of a stream's batch.
 
