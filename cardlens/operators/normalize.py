@@ -15,10 +15,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardlens.functions.binding import worked_out
 from cardlens.functions.categories import categorize
 from cardlens.functions.dates import event_date, parse_payment_date
 from cardlens.functions.numbers import parse_decimal, parse_integer
-from cardlens.functions.payloads import decode_record, is_json_object
+from cardlens.functions.payloads import decode_record
 from cardlens.functions.text import trim_control
 
 FAIL = "fail"
@@ -93,7 +94,7 @@ def classify_csv_lines(raw: DataFrame, id_col: str | None = "line_id", keep: Seq
             ("City", F.col("City").isNull()),
         ]
     )
-    return typed.withColumn("reject_field", failure)
+    return worked_out(typed).withColumn("reject_field", failure)
 
 
 def _csv_facts(classified: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -197,12 +198,11 @@ def decode_messages(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     if dedupe:
         messages = messages.dropDuplicates(MESSAGE_KEY)
     record = decode_record(F.col("value"))
-    readable = is_json_object(F.col("value"))
     keep = [c for c in ("topic", "part_no", "msg_offset", "msg_time", "value") if c in messages.columns]
-    return messages.select(*keep, record.alias("_r"), readable.alias("_readable")).select(
+    return worked_out(messages.select(*keep, record.alias("_r"))).select(
         *keep,
         "_r.*",
-        F.when(~F.col("_readable"), F.col("value")).alias("corrupt"),
+        F.when(F.col("_r").isNull(), F.col("value")).alias("corrupt"),
     )
 
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardlens.operators import reports
-from cardlens.operators.normalize import DROP, normalize_csv, quarantine_csv_lines
+from cardlens.operators.normalize import DROP, classify_csv_lines, normalize_csv, quarantine_csv_lines
 from tests.edge_rows import LINES, raw_lines
 
 D = dt.date
@@ -85,3 +85,14 @@ def test_every_line_lands_in_table_or_quarantine(spark, data_root):
     folder = f"{data_root}/sf0.001"
     total = tables.payments(spark, folder).count()
     assert tables.transactions(spark, folder).count() + tables.quarantine_bad_rows(spark, folder).count() == total
+
+
+def test_rejected_lines_are_parsed_once(spark, scratch):
+    """Finding the rejected lines takes no more parsing than reading the fields."""
+    raw = raw_lines(spark, scratch)
+    spark.conf.set("spark.sql.debug.maxToStringFields", "1000")
+    parsed = lambda frame: frame._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract(")
+    try:
+        assert parsed(quarantine_csv_lines(raw, None)) == parsed(classify_csv_lines(raw, None)) > 0
+    finally:
+        spark.conf.unset("spark.sql.debug.maxToStringFields")
