@@ -24,7 +24,7 @@ from cardlens.llm import (
     web_archive,
 )
 from cardlens.llm.word_runs import collapse_runs
-from cardlens.llm.texts import passages
+from cardlens.llm.texts import passages, settled
 from cardlens.sources.tables import table_path
 
 URL_RULES = [
@@ -64,9 +64,10 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scanner_for(docs: DataFrame) -> secret_scan.Scanner:
-    """A secret scanner that knows the ordinary text of these documents."""
-    known = passages(docs)
-    return secret_scan.train_scanner(known, secret_scan.made_up_findings(known))
+    """A secret scanner that knows the ordinary text of these documents, from the words of all of them."""
+    words = settled(secret_scan.word_counts(docs))
+    findings = secret_scan.made_up_findings([secret_scan.usual_words(words)])
+    return secret_scan.fit_scanner(secret_scan.statistics_of_words(words), findings)
 
 
 def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:

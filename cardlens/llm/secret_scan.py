@@ -13,7 +13,8 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from cardlens.llm.texts import annotate
 from cardlens.llm.trees import forest_score, train_forest
@@ -101,6 +102,34 @@ def language_statistics(passages: Iterable[str], pieces: int = 20_000) -> tuple[
     return np.log(counts / counts.sum(axis=1, keepdims=True)), frozenset(p for p, _ in found.most_common(pieces))
 
 
+def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """``word, n``: how often the texts use each word of ASCII letters; tokens with other characters are left out."""
+    words = docs.select(F.explode(F.split(text_col, r"\s+")).alias("word"))
+    return words.where(F.col("word").rlike(r"\A[A-Za-z]+\z")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+
+
+def statistics_of_words(words: DataFrame, pieces: int = 20_000) -> tuple[np.ndarray, frozenset[str]]:
+    """What :func:`language_statistics` says of a text, from its :func:`word_counts`."""
+    lower = words.groupBy(F.lower("word").alias("word")).agg(F.sum("n").alias("n"))
+
+    def parts(text: Column, length: int) -> DataFrame:
+        # The look-ahead finds overlapping parts in one pass over a word of any length.
+        found = lower.select(F.explode(F.regexp_extract_all(text, F.lit(f"(?=(.{{{length}}}))"), F.lit(1))).alias("part"), "n")
+        return found.groupBy("part").agg(F.sum("n").alias("n"))
+
+    counts = np.ones((128, 128))
+    for pair, n in parts(F.concat(F.lit(" "), "word", F.lit(" ")), 2).collect():
+        counts[ord(pair[0]), ord(pair[1])] += n
+    usual = parts(F.col("word"), PIECE).orderBy(F.desc("n"), "part").limit(pieces).collect()
+    return np.log(counts / counts.sum(axis=1, keepdims=True)), frozenset(r["part"] for r in usual)
+
+
+def usual_words(words: DataFrame, most: int = 20_000, length: int = 100_000, seed: int = 3) -> str:
+    """A made-up text of the most usual words, each about as frequent as in the texts that were counted."""
+    usual = words.orderBy(F.desc("n"), "word").limit(most).collect()
+    return " ".join(random.Random(seed).choices([r["word"] for r in usual], [r["n"] for r in usual], k=length)) if usual else ""
+
+
 def made_up_findings(passages: list[str], count: int = 3000, seed: int = 9) -> list[Finding]:
     """Labelled findings: invented keys in the usual places, and what is mistaken for keys.
 
@@ -129,7 +158,8 @@ def made_up_findings(passages: list[str], count: int = 3000, seed: int = 9) -> l
             findings.append((f"{left} " if bare else f"{left} {name}", value, f" {right}" if bare or name[-1] not in "\"'" else f"{name[-1]} {right}", 1))
             continue
         long_word = "".join(rng.choices(words, k=rng.randint(3, 8)))
-        long_word += "x" * (16 - len(long_word))
+        while len(long_word) < 16:
+            long_word += rng.choice(words)
         before, value = rng.choice([
             (" ", long_word), (" ", long_word), (" ", long_word.capitalize()), (" ", long_word.upper()), (" ", of(num, rng.randint(16, 24))),
             (" commit ", of("0123456789abcdef", 40)), (" sha256:", of("0123456789abcdef", 64)), (" https://example.com/", of(low + num, 20)),
@@ -142,7 +172,12 @@ def made_up_findings(passages: list[str], count: int = 3000, seed: int = 9) -> l
 
 def train_scanner(passages: list[str], findings: list[Finding]) -> Scanner:
     """Fit to labelled findings, with ``passages`` as ordinary text."""
-    scanner = Scanner(*language_statistics(passages), [])
+    return fit_scanner(language_statistics(passages), findings)
+
+
+def fit_scanner(statistics: tuple[np.ndarray, frozenset[str]], findings: list[Finding]) -> Scanner:
+    """Fit to labelled findings, with the transitions and pieces of ordinary text."""
+    scanner = Scanner(*statistics, [])
     features = np.array([scanner.features(b, v, a) for b, v, a, _ in findings])
     scanner.forest = train_forest(features, np.array([label for *_, label in findings]))
     return scanner
