@@ -35,11 +35,13 @@ def recurring_payments(tx: DataFrame, min_dates: int = 4) -> DataFrame:
     """
     series = [*HOLDER, "description"]
     dates = _payments(tx).groupBy(*series, "date").agg(F.sum("amount").alias("amount"))
-    gap = F.datediff("date", F.lag("date").over(Window.partitionBy(*series).orderBy("date")))
-    follows = [F.struct(F.lit(every).alias("every"), F.coalesce(gap.between(*days), F.lit(False)).alias("follows")) for every, days in INTERVALS.items()]
-    steps = dates.withColumn("step", F.array(*follows)).select(*series, "date", "amount", F.inline("step"))
-    number = F.count_if(~F.col("follows")).over(Window.partitionBy(*series, "every").orderBy("date"))
-    found = steps.withColumn("number", number).groupBy(*series, "every", "number")
+    # All intervals are numbered in one order, so a task sorts its dates once.
+    in_order = Window.partitionBy(*series).orderBy("date")
+    gaps = dates.withColumn("gap", F.datediff("date", F.lag("date").over(in_order)))
+    starts = {every: ~F.coalesce(F.col("gap").between(*days), F.lit(False)) for every, days in INTERVALS.items()}
+    numbered = gaps.withColumns({every: F.count_if(start).over(in_order) for every, start in starts.items()})
+    runs = F.array(*[F.struct(F.lit(every).alias("every"), F.col(every).alias("number")) for every in INTERVALS])
+    found = numbered.select(*series, "date", "amount", F.inline(runs)).groupBy(*series, "every", "number")
     ends = found.agg(
         F.min("date").alias("first_date"), F.max("date").alias("last_date"), F.count(F.lit(1)).alias("dates"), F.sum("amount").alias("amount_total")
     )

@@ -61,3 +61,8 @@ def test_sessions_of_parts_are_those_of_all_payments(spark):
     got = holders.merge_sessions(merged[0].unionByName(merged[1]).unionByName(merged[2]))
     columns = ["name", "ccc", "session_start", "session_end", "transactionsCount", "amount_total"]
     assert got.columns == columns and {tuple(r) for r in got.collect()} == want and got.count() == len(want)
+
+
+def test_dates_of_a_series_are_sorted_once(spark):
+    plan = holders.recurring_payments(payments(spark, [("Ana", 1, 0, 1.0, "rent", "y")]))._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("Window [") == 2 and "every" not in plan[plan.index("Window [") :]
