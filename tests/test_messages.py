@@ -91,3 +91,10 @@ def test_messages_can_be_keyed_by_a_column(spark):
     names = spark.createDataFrame([("Ana", 7)], "name string, ccc long")
     found = result_messages({"a": cities, "b": names}, {"b": "people"}, key_columns={"a": "city"})
     assert {tuple(r) for r in found.collect()} == {("a", " Rome ", "[ Rome ,2]"), ("a", None, "[null,1]"), ("a", "", "[,3]"), ("people", "1", "[Ana,7]")}
+
+
+def test_payloads_are_parsed_once_whatever_is_kept(spark):
+    messages = spark.createDataFrame([], "topic string, part_no int, msg_offset long, msg_time timestamp, msg_key string, value string")
+    records = classify_records(msg.decode_records(messages))
+    for kept in (records.where("reject_reason is null"), records.where("reject_reason is not null"), records.where("latitude is not null")):
+        assert kept._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
