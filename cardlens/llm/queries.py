@@ -24,7 +24,7 @@ from cardlens.llm import (
     web_archive,
 )
 from cardlens.llm.word_runs import collapse_runs
-from cardlens.llm.texts import passages, settled
+from cardlens.llm.texts import passages
 from cardlens.sources.tables import table_path
 
 URL_RULES = [
@@ -64,10 +64,13 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scanner_for(docs: DataFrame) -> secret_scan.Scanner:
-    """A secret scanner that knows the ordinary text of these documents, from the words of all of them."""
-    words = settled(secret_scan.word_counts(docs))
-    findings = secret_scan.made_up_findings([secret_scan.usual_words(words)])
-    return secret_scan.fit_scanner(secret_scan.statistics_of_words(words), findings)
+    """A secret scanner that knows the ordinary text of these documents.
+
+    All that it takes from them are counts over every word of every text; its training findings are made up.
+    """
+    parts = secret_scan.word_parts(secret_scan.word_counts(docs))
+    findings = secret_scan.made_up_findings([secret_scan.invented_text(parts)])
+    return secret_scan.fit_scanner(secret_scan.statistics_of_parts(parts), findings)
 
 
 def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlens.llm.texts import annotate
@@ -108,26 +108,47 @@ def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return words.where(F.col("word").rlike(r"\A[A-Za-z]+\z")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
-def statistics_of_words(words: DataFrame, pieces: int = 20_000) -> tuple[np.ndarray, frozenset[str]]:
-    """What :func:`language_statistics` says of a text, from its :func:`word_counts`."""
-    lower = words.groupBy(F.lower("word").alias("word")).agg(F.sum("n").alias("n"))
+def word_parts(words: DataFrame) -> dict[str, int]:
+    """How often each run of ``PIECE`` characters occurs in all words of :func:`word_counts`, in lower case.
+
+    A word has spaces before it, one less than a part is long, and one after it. There are at most
+    as many parts as the alphabet allows, however many words there are.
+    """
+    padded = F.concat(F.lit(" " * (PIECE - 1)), F.lower("word"), F.lit(" "))
+    # The look-ahead finds overlapping parts in one pass over a word of any length.
+    found = words.select(F.explode(F.regexp_extract_all(padded, F.lit(f"(?=(.{{{PIECE}}}))"), F.lit(1))).alias("part"), "n")
+    return {r["part"]: r["n"] for r in found.groupBy("part").agg(F.sum("n").alias("n")).collect()}
 
-    def parts(text: Column, length: int) -> DataFrame:
-        # The look-ahead finds overlapping parts in one pass over a word of any length.
-        found = lower.select(F.explode(F.regexp_extract_all(text, F.lit(f"(?=(.{{{length}}}))"), F.lit(1))).alias("part"), "n")
-        return found.groupBy("part").agg(F.sum("n").alias("n"))
 
+def statistics_of_parts(parts: dict[str, int], pieces: int = 20_000) -> tuple[np.ndarray, frozenset[str]]:
+    """What :func:`language_statistics` says of a text, from the :func:`word_parts` of its words."""
     counts = np.ones((128, 128))
-    for pair, n in parts(F.concat(F.lit(" "), "word", F.lit(" ")), 2).collect():
-        counts[ord(pair[0]), ord(pair[1])] += n
-    usual = parts(F.col("word"), PIECE).orderBy(F.desc("n"), "part").limit(pieces).collect()
-    return np.log(counts / counts.sum(axis=1, keepdims=True)), frozenset(r["part"] for r in usual)
+    for part, n in parts.items():  # every pair of neighbours ends one part
+        counts[ord(part[-2]), ord(part[-1])] += n
+    usual = sorted((-n, part) for part, n in parts.items() if " " not in part)[:pieces]
+    return np.log(counts / counts.sum(axis=1, keepdims=True)), frozenset(part for _, part in usual)
 
 
-def usual_words(words: DataFrame, most: int = 20_000, length: int = 100_000, seed: int = 3) -> str:
-    """A made-up text of the most usual words, each about as frequent as in the texts that were counted."""
-    usual = words.orderBy(F.desc("n"), "word").limit(most).collect()
-    return " ".join(random.Random(seed).choices([r["word"] for r in usual], [r["n"] for r in usual], k=length)) if usual else ""
+def statistics_of_words(words: DataFrame, pieces: int = 20_000) -> tuple[np.ndarray, frozenset[str]]:
+    """What :func:`language_statistics` says of a text, from its :func:`word_counts`."""
+    return statistics_of_parts(word_parts(words), pieces)
+
+
+def invented_text(parts: dict[str, int], length: int = 50_000, seed: int = 3) -> str:
+    """Made-up words whose letters follow each other as often as in all words that were counted."""
+    following: dict[str, tuple[list[str], list[int]]] = {}
+    for part, n in sorted(parts.items()):
+        letters, totals = following.setdefault(part[:-1], ([], []))
+        letters.append(part[-1])
+        totals.append(n + (totals[-1] if totals else 0))
+    rng, words = random.Random(seed), []
+    for _ in range(length if parts else 0):
+        word = " " * (PIECE - 1)
+        while word[-1] != " " or len(word) < PIECE:
+            letters, totals = following[word[1 - PIECE :]]
+            word += rng.choices(letters, cum_weights=totals)[0]
+        words.append(word.strip())
+    return " ".join(words)
 
 
 def made_up_findings(passages: list[str], count: int = 3000, seed: int = 9) -> list[Finding]:

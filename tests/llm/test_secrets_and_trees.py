@@ -71,3 +71,14 @@ def test_words_of_every_text_count_to_its_end(spark):
     assert pieces == want[1] and "zyzz" in pieces and "zyzz" in queries.scanner_for(docs).pieces
     letters = slice(ord("a"), ord("z") + 1)
     assert np.allclose(transitions[letters, letters] - transitions[letters, [32]], want[0][letters, letters] - want[0][letters, [32]], atol=0.8)
+
+
+def test_invented_words_follow_rare_words_too(spark):
+    """The letter z stands only in words that are rarer than 20,000 others."""
+    name = lambda k: "".join("abcdefghij"[int(d)] for d in str(k))
+    words = [(name(k), 2) for k in range(10_000, 31_000)] + [("z" + name(k), 1) for k in range(10_000, 13_000)]
+    parts = secret_scan.word_parts(spark.createDataFrame(words, "word string, n long"))
+    assert parts["   z"] == 3000 and sum(n for part, n in parts.items() if part.startswith("   ")) == 45_000
+    invented = secret_scan.invented_text(parts, 5000).split()
+    assert len(invented) == 5000 and 0.04 < np.mean(["z" in word for word in invented]) < 0.1
+    assert secret_scan.invented_text({}) == ""
