@@ -70,7 +70,7 @@ def spend_alerts(
         paid.unpersist()
         known.unpersist()
 
-    return start_query(deduplicated(messages).writeStream.foreachBatch(process), checkpoint, available_now, trigger, state_partitions)
+    return start_query(messages.sparkSession, deduplicated(messages).writeStream.foreachBatch(process), checkpoint, available_now, trigger, state_partitions)
 
 
 def read_spend_alerts(spark: SparkSession, out_path: str) -> DataFrame:

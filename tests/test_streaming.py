@@ -172,3 +172,22 @@ def test_daily_city_counts_keep_state_across_restarts(spark, data_root, scratch)
     tx = all_messages_transactions(spark, data_root)
     want = sorted(tuple(r) for r in tx.groupBy("date", F.col("geolocation.city").alias("city")).count().collect())
     assert got == want
+
+
+def test_every_stream_of_a_session_has_the_partitions_it_asks_for(spark, data_root, scratch):
+    """Also after a stream that runs Python code for each batch."""
+    land(spark, data_root, f"{scratch}/landing", parts=[0])
+    for k, count in enumerate((3, 5)):
+        checkpoint = f"{scratch}/cp{k}"
+        jobs.city_totals_upsert(source(spark, f"{scratch}/landing"), f"{scratch}/t{k}", checkpoint, available_now=True, state_partitions=count).awaitTermination()
+        assert len([d for d in os.listdir(f"{checkpoint}/state/0") if d.isdigit()]) == count
+
+
+def test_hourly_counts_parse_messages_after_spreading_them(spark, data_root, scratch, capsys):
+    land(spark, data_root, f"{scratch}/landing", parts=[0])
+    query = jobs.hourly_city_counts(source(spark, f"{scratch}/landing"), f"{scratch}/out", f"{scratch}/cp", available_now=True, state_partitions=3)
+    query.awaitTermination()
+    query.explain(True)
+    plan = capsys.readouterr().out
+    # The plan names the last step first.
+    assert 0 < plan.index("from_json") < plan.index("RepartitionByExpression [topic")
