@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardlens.functions.categories import DEFAULT_CATEGORY_RULES
@@ -63,8 +63,9 @@ def quarantine_trend(raw: DataFrame, rejected: DataFrame) -> DataFrame:
     day = landing_day(F.col("source_file")).alias("landing_day")
     lines = raw.groupBy(day).agg(F.count(F.lit(1)).alias("lines")).withColumnRenamed("landing_day", "_day")
     per_field = rejected.groupBy(day, "field").agg(F.count(F.lit(1)).alias("rejected"))
-    first = per_field.groupBy(F.col("field").alias("_field")).agg(F.min("landing_day").alias("first_day"))
-    joined = per_field.join(lines, F.col("landing_day").eqNullSafe(F.col("_day"))).join(first, F.col("field") == F.col("_field"))
+    # A window over the few counts of each field; an aggregate joined back would parse all lines again.
+    known = per_field.withColumn("first_day", F.min("landing_day").over(Window.partitionBy("field")))
+    joined = known.join(lines, F.col("landing_day").eqNullSafe(F.col("_day")))
     return joined.select("landing_day", "field", "rejected", "lines", "first_day")
 
 

@@ -1,6 +1,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from cardlens.operators import quality, reports, travel
 
@@ -19,6 +20,13 @@ def test_quarantine_trend(spark):
     )
 
 
+def test_quarantine_trend_finds_the_rejected_lines_once(spark, capsys):
+    raw = spark.createDataFrame([("/in/2025/01/02/a.csv", "Price")], "source_file string, field string")
+    # The filter stands for the parsing, so that the plan shows how often it is done.
+    quality.quarantine_trend(raw, raw.where(F.col("field").rlike("Pr?ice"))).explain()
+    assert capsys.readouterr().out.count("RLIKE") == 1
+
+
 def test_category_rule_suggestions(spark):
     texts = ["Shopping Mall", "Shopping Mall", "RENT", "life insurance", "", "rent", "car insurace"]
     tx = spark.createDataFrame([(t, 2.0) for t in texts], "description string, amount double")
