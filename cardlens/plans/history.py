@@ -53,7 +53,8 @@ def load_new_files(raw: DataFrame, path: str, id_col: str = "line_id") -> None:
     if files.isEmpty():
         return
     keyed = raw.join(files, "source_file", "left_semi").withColumn("line_key", line_key())
-    classified = classify_csv_lines(keyed, id_col, keep=["line_key"])
+    # Stored, since both tables below are made from it and would each parse every line.
+    classified = stored(classify_csv_lines(keyed, id_col, keep=["line_key"]), "parsed-lines")
     quarantine_from_classified(classified).write.parquet(f"{path}/rejected/run={run}")
 
     # Copies share all fields, so the first of each by id stands for them.

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from cardlens.operators.repair import beyond_repair, repair_rejected_lines
 from cardlens.plans.history import load_new_files, transaction_history
 from cardlens.schema import CSV_FIELDS
@@ -55,3 +57,15 @@ def test_an_interrupted_load_leaves_no_trace(spark, scratch):
     assert transaction_history(spark, scratch).collect() == before
     load_new_files(raw, scratch)
     assert transaction_history(spark, scratch).count() == 2
+
+
+def test_lines_are_parsed_once_in_a_load(spark, scratch):
+    parsed = spark.sparkContext.accumulator(0)
+
+    def price(text):
+        parsed.add(1)
+        return text
+
+    raw = lines(spark, [{}, {"Name": "Ben"}, {"Price": "x"}])
+    load_new_files(raw.withColumn("Price", F.udf(price)("Price").alias("Price")), scratch)
+    assert parsed.value == 3 and transaction_history(spark, scratch).count() == 2
