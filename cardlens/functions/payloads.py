@@ -8,6 +8,8 @@ from cardlens.schema import NO_COUNTRY, RECORD_FIELDS, RECORD_SCHEMA
 
 # A payload is one JSON object: it must open with '{' and nothing may follow it.
 _OBJECT_START = r"^[ \t\r\n]*\{"
+# Its only closing brace ends the text, so whatever well-formed object it opens with is all of it.
+_ONE_CLOSING_BRACE = r"^[ \t\r\n]*\{[^}]*+\}[ \t\r\n]*\z"
 # Where the country name sits in a reverse-geocoding reply.
 REPLY_COUNTRY_PATH = "$.results[0].address_components[0].long_name"
 
@@ -15,14 +17,14 @@ REPLY_COUNTRY_PATH = "$.results[0].address_components[0].long_name"
 def json_object(text: Column) -> Column:
     """The VARIANT of a text that is exactly one well-formed JSON object, else null.
 
-    The JSON reader stops after the first value. So the text is put into an array in
-    front of its own hash: only if it is one whole value is the hash the second element.
+    The JSON reader stops after the first value. So a text with several closing braces is put into an array
+    in front of its own hash: only if it is one whole value is the hash the second element.
     An object in which a key repeats is ambiguous and counts as not well-formed.
     """
     mark = F.sha2(text, 256)
     pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')))
     whole = lambda p: F.when(F.try_variant_get(p, "$[1]", "string") == mark, F.try_variant_get(p, "$[0]", "variant"))
-    return F.when(text.rlike(_OBJECT_START), bound(pair, whole))
+    return F.when(text.rlike(_ONE_CLOSING_BRACE), F.try_parse_json(text)).when(text.rlike(_OBJECT_START), bound(pair, whole))
 
 
 def is_json_object(text: Column) -> Column:
@@ -32,6 +34,8 @@ def is_json_object(text: Column) -> Column:
 
 # Instants need their own offset, so that the session's time zone plays no part.
 _WITH_OFFSET = r"(Z|[+-][0-9]{2}:?[0-9]{2})\z"
+# The fields of a record with the JSON types that they have in the payload, taken out in one go.
+_AS_WRITTEN = f"struct<{', '.join(f'{name} variant' for name in RECORD_FIELDS)}>"
 
 
 def decode_record(value: Column) -> Column:
@@ -41,22 +45,30 @@ def decode_record(value: Column) -> Column:
     wrong JSON type (a quoted price, a fractional account number, a number for a name,
     a time without ``Z`` or offset) nulls that field only.
     """
-    both = F.struct(F.from_json(value, RECORD_SCHEMA).alias("typed"), json_object(value).alias("object"))
-    return bound(both, lambda payload: _checked_record(payload["typed"], payload["object"]))
+    return bound(F.struct(*parsed_payload(value)), lambda payload: checked_record(payload["typed"], payload["written"]))
 
 
-def _checked_record(parsed: Column, variant: Column) -> Column:
-    """``parsed`` without the fields whose JSON type in ``variant`` is another one."""
+def parsed_payload(value: Column) -> tuple[Column, Column]:
+    """``typed`` and ``written``: a payload's record fields as their types and as they stand there.
+
+    All parsing of :func:`decode_record` is here. A table computes these two as columns of their own, which Spark
+    compiles, and then takes :func:`checked_record` of them; inside one column's lambda it would interpret them.
+    """
+    return F.from_json(value, RECORD_SCHEMA).alias("typed"), F.try_variant_get(json_object(value), "$", _AS_WRITTEN).alias("written")
+
+
+def checked_record(parsed: Column, written: Column) -> Column:
+    """``parsed`` without the fields whose JSON type in ``written`` is another one; null if that is null."""
     fields = []
     for field in RECORD_SCHEMA.fields:
-        is_text = _variant_is_string(variant, f"$.{field.name}")
+        is_text = _is_string(written[field.name])
         kind = field.dataType.typeName()
         if kind == "timestamp":
-            fits = is_text & F.try_variant_get(variant, f"$.{field.name}", "string").rlike(_WITH_OFFSET)
+            fits = is_text & F.try_variant_get(written[field.name], "$", "string").rlike(_WITH_OFFSET)
         else:
             fits = is_text if kind == "string" else ~is_text
         fields.append(F.when(fits, parsed[field.name]).alias(field.name))
-    return F.when(variant.isNotNull(), F.struct(*fields))
+    return F.when(written.isNotNull(), F.struct(*fields))
 
 
 def encode_record(record_cols: list[Column] | None = None) -> Column:
@@ -65,8 +77,8 @@ def encode_record(record_cols: list[Column] | None = None) -> Column:
     return F.to_json(F.struct(*cols), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"})
 
 
-def _variant_is_string(variant: Column, path: str) -> Column:
-    return F.schema_of_variant(F.try_variant_get(variant, path, "variant")) == F.lit("STRING")
+def _is_string(variant: Column) -> Column:
+    return F.schema_of_variant(variant) == F.lit("STRING")
 
 
 def reply_country(body: Column) -> Column:
@@ -80,7 +92,7 @@ def reply_country(body: Column) -> Column:
 
 def _named_country(reply: Column) -> Column:
     name = F.try_variant_get(reply, REPLY_COUNTRY_PATH, "string")
-    return F.coalesce(F.when(_variant_is_string(reply, REPLY_COUNTRY_PATH), name), F.lit(NO_COUNTRY))
+    return F.coalesce(F.when(_is_string(F.try_variant_get(reply, REPLY_COUNTRY_PATH, "variant")), name), F.lit(NO_COUNTRY))
 
 
 def reply_outcome(body: Column) -> Column:

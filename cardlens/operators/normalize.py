@@ -19,7 +19,7 @@ from cardlens.functions.binding import worked_out
 from cardlens.functions.categories import categorize
 from cardlens.functions.dates import event_date, parse_payment_date
 from cardlens.functions.numbers import parse_decimal, parse_integer
-from cardlens.functions.payloads import decode_record
+from cardlens.functions.payloads import checked_record, parsed_payload
 from cardlens.functions.text import trim_control
 
 FAIL = "fail"
@@ -196,10 +196,13 @@ def decode_messages(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     the payload of an unreadable message (null for readable ones).
     """
     if dedupe:
-        messages = messages.dropDuplicates(MESSAGE_KEY)
-    record = decode_record(F.col("value"))
+        # A fixed number of partitions: Spark would join small ones into a few, and parsing takes long for their size.
+        partitions = int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        messages = messages.repartition(partitions, *MESSAGE_KEY).dropDuplicates(MESSAGE_KEY)
     keep = [c for c in ("topic", "part_no", "msg_offset", "msg_time", "value") if c in messages.columns]
-    return worked_out(messages.select(*keep, record.alias("_r"))).select(
+    parsed = worked_out(messages.select(*keep, *parsed_payload(F.col("value"))))
+    record = checked_record(F.col("typed"), F.col("written"))
+    return parsed.select(*keep, record.alias("_r")).select(
         *keep,
         "_r.*",
         F.when(F.col("_r").isNull(), F.col("value")).alias("corrupt"),

@@ -98,3 +98,22 @@ def test_payloads_are_parsed_once_whatever_is_kept(spark):
     records = classify_records(msg.decode_records(messages))
     for kept in (records.where("reject_reason is null"), records.where("reject_reason is not null"), records.where("latitude is not null")):
         assert kept._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+
+
+def test_parsing_is_spread_over_all_partitions_also_of_small_tables(spark, data_root):
+    decoded = msg.decode_records(tables.payment_messages(spark, f"{data_root}/sf0.001"))
+    assert decoded.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_tables_decode_payloads_as_single_columns_do(spark):
+    from cardlens.functions.payloads import decode_record
+
+    # Payloads made up for the test: closing braces in texts and in objects, and more text behind the record.
+    payloads = ['{"name":"a}b","price":1}', '{"name":"a}b"}{"price":1}', '{"name":{"x":1},"price":2}', '{"name":"}"} ', '{"price":"1"}', '{"price":1} }', "{}", "}", None]
+    rows = [("t", 0, n, p) for n, p in enumerate(payloads)]
+    df = spark.createDataFrame(rows, "topic string, part_no int, msg_offset long, value string").withColumn("msg_time", F.current_timestamp())
+    found = {r["msg_offset"]: (r["name"], r["price"], r["corrupt"]) for r in msg.decode_records(df).collect()}
+    bad = {n: (None, None, payloads[n]) for n in (1, 5, 7)}
+    assert found == {0: ("a}b", 1, None), 2: (None, 2, None), 3: ("}", None, None), 4: (None, None, None), 6: (None, None, None), 8: (None, None, None), **bad}
+    single = {r["msg_offset"]: r["r"] for r in df.select("msg_offset", decode_record(F.col("value")).alias("r")).collect()}
+    assert {n: r and (r["name"], r["price"]) for n, r in single.items()} == {n: None if n in bad or n == 8 else row[:2] for n, row in found.items()}
